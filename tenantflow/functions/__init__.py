@@ -10,11 +10,12 @@ from tenantflow.functions.columns import (
     monthly_fee,
     month_start,
     safe_ratio,
+    since_local_day,
     status_name,
     trimmed_or_null,
 )
 
 __all__ = [
     "capped_rate", "is_holiday", "json_bool", "json_str", "local_date", "local_ts", "monthly_fee",
-    "month_start", "safe_ratio", "status_name", "trimmed_or_null",
+    "month_start", "safe_ratio", "since_local_day", "status_name", "trimmed_or_null",
 ]

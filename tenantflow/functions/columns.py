@@ -27,6 +27,14 @@ def local_ts(ts, offset_hours: int = 3) -> Column:
     return _col(ts) + F.make_dt_interval(F.lit(0), F.lit(offset_hours))
 
 
+def since_local_day(ts, day, offset_hours: int = 3) -> Column:
+    """``local_date(ts) >= day`` written as a UTC bound on ``ts`` so it reaches the scan."""
+    import datetime as _dt
+
+    bound = _dt.datetime.combine(day, _dt.time()) - _dt.timedelta(hours=offset_hours)
+    return _col(ts) >= F.lit(bound.strftime("%Y-%m-%d %H:%M:%S+00:00")).cast("timestamp")
+
+
 def month_start(d) -> Column:
     """First day of the month of a date (a date, not a timestamp)."""
     return F.trunc(_col(d), "month")

@@ -16,14 +16,27 @@ TABLES = [
 ]
 
 
-def run_reference_sql(sql: str, base_dir: str) -> pd.DataFrame:
+class Result:
+    """Rows and column names of a DuckDB statement, values as exact Python objects."""
+
+    def __init__(self, columns: list[str], rows: list[tuple]):
+        self.columns = columns
+        self.rows = rows
+
+    def toPandas(self) -> pd.DataFrame:
+        return pd.DataFrame(self.rows, columns=self.columns)
+
+
+def run_reference_sql(sql: str, base_dir: str) -> "Result":
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return Result(cols, cur.fetchall())
 
 
 def _norm(v):
@@ -50,9 +63,9 @@ def _norm(v):
     return v
 
 
-def _rows(pdf: pd.DataFrame, date_cols: set[int]) -> list[tuple]:
+def _rows(records, date_cols: set[int]) -> list[tuple]:
     out = []
-    for rec in pdf.itertuples(index=False, name=None):
+    for rec in records:
         vals = [_norm(v) for v in rec]
         for i in date_cols:
             if vals[i] is not None:
@@ -72,11 +85,11 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, max_report: int = 5) -> None:
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
+def assert_same_rows(spark_df, expected: "Result", max_report: int = 5) -> None:
+    assert list(spark_df.columns) == list(expected.columns), (list(spark_df.columns), list(expected.columns))
     date_cols = {i for i, f in enumerate(spark_df.schema.fields) if f.dataType.typeName() == "date"}
-    g, e = _rows(got, date_cols), _rows(expected, date_cols)
+    g = _rows([tuple(r) for r in spark_df.collect()], date_cols)
+    e = _rows(expected.rows, date_cols)
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
     bad = [(x, y) for x, y in zip(g, e) if not all(_close(a, b) for a, b in zip(x, y))]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:max_report]}"

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
@@ -15,6 +16,11 @@ from pyspark.sql import SparkSession
 from tests.compare import assert_same_rows, run_reference_sql  # noqa: F401  (re-exported for tests)
 
 
+# Collected timestamps are rendered in the process time zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 def data_dir(scale: str) -> str:
     root = os.environ["TEST_DATA_DIR"]
     return os.path.join(root, scale)
