@@ -116,10 +116,17 @@ class Tables:
     * identical mailing sends are kept (distinct counts remove them where needed).
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT):
+    def __init__(self, spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
+                 paths: dict[str, str] | None = None, only_tenants: DataFrame | None = None):
+        """``paths`` overrides the location of single tables (for example, folders fed
+        by a stream); ``only_tenants`` (a DataFrame with ``tenant_key``) restricts
+        every input to those tenants, as when recomputing the tenants a change hit.
+        """
         self.spark = spark
         self.base_dir = base_dir
         self.config = config
+        self.paths = dict(paths or {})
+        self.only_tenants = only_tenants
         self._memo: dict[str, DataFrame] = {}
 
     def memo(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -128,12 +135,21 @@ class Tables:
         return self._memo[name]
 
     def raw(self, name: str) -> DataFrame:
-        return self.memo(f"raw:{name}", lambda: read_table(self.spark, self.base_dir, name))
+        def build() -> DataFrame:
+            if name in self.paths:
+                return self.spark.read.schema(SCHEMAS[name]).parquet(self.paths[name])
+            return read_table(self.spark, self.base_dir, name)
+        return self.memo(f"raw:{name}", build)
 
     # -- tenants ---------------------------------------------------------------
     def tenants(self) -> DataFrame:
-        """Non-test tenants."""
-        return self.memo("tenants", lambda: self.raw("tenants").filter(~F.coalesce(F.col("is_test"), F.lit(False))))
+        """Non-test tenants (restricted to ``only_tenants`` when given)."""
+        def build() -> DataFrame:
+            df = self.raw("tenants").filter(~F.coalesce(F.col("is_test"), F.lit(False)))
+            if self.only_tenants is not None:
+                df = df.join(self.only_tenants.select("tenant_key").distinct(), "tenant_key", "left_semi")
+            return df
+        return self.memo("tenants", build)
 
     def tenant_keys(self) -> DataFrame:
         """Keys of the non-test tenants (one row each)."""
