@@ -80,12 +80,12 @@ def tenant_status_intervals(spark: SparkSession, base_dir: str, config: ReportCo
 
 # -- managers ----------------------------------------------------------------------
 
-def build_managers(t: Tables) -> DataFrame:
-    """Account, sales and project manager of each tenant on each local day.
+def build_settings_daily(t: Tables) -> DataFrame:
+    """The settings version in force on each local day, with names and lead fields.
 
-    A settings version holds from its local day to the day before the next
-    version's day; on a day with several versions the latest wins. Days before
-    ``manager_history_start`` and empty names read 'Unassigned'.
+    A version holds from its local day to the day before the next version's day;
+    on a day with several versions the latest wins. Days before a tenant's first
+    version have no row.
     """
     def build() -> DataFrame:
         cfg = t.config
@@ -93,22 +93,32 @@ def build_managers(t: Tables) -> DataFrame:
         # Latest version of the day wins. Distinct versions stamped with the same
         # instant are ordered by how many names they carry, then by the names,
         # so an empty document never hides a filled one and reruns agree.
-        filled = sum(F.col(c).isNotNull().cast("int") for c in ("account_manager", "sales_manager", "project_manager"))
-        order = F.struct(F.col("created_at"), filled, "account_manager", "sales_manager", "project_manager")
+        names = ("account_manager", "sales_manager", "project_manager")
+        filled = sum(F.col(c).isNotNull().cast("int") for c in names)
+        order = F.struct(F.col("created_at"), filled, *names)
         per_day = versions.groupBy("tenant_key", "day").agg(
-            F.max_by(F.struct("account_manager", "sales_manager", "project_manager"), order).alias("m")
-        )
+            F.max_by(F.struct(*names, "lead_type", "lead_source"), order).alias("m"))
         w = Window.partitionBy("tenant_key").orderBy("day")
         spans = per_day.withColumn("day_to", F.coalesce(F.lead("day").over(w), F.lit(cfg.as_of)))
         spans = spans.withColumn("day_to", F.least(F.col("day_to"), F.lit(cfg.as_of)))
         days = explode_days(spans, F.col("day"), F.col("day_to"))
+        return days.select("tenant_key", "dt", "m.*")
+    return t.memo("settings_daily", build)
+
+
+def build_managers(t: Tables) -> DataFrame:
+    """Account, sales and project manager of each tenant on each local day.
+
+    Days before ``manager_history_start`` and empty names read 'Unassigned'.
+    """
+    def build() -> DataFrame:
+        cfg = t.config
         early = F.col("dt") < F.lit(cfg.manager_history_start)
 
         def name(field: str):
-            return F.when(early, F.lit(cfg.unassigned)).otherwise(
-                F.coalesce(F.col(f"m.{field}"), F.lit(cfg.unassigned)))
+            return F.when(early, F.lit(cfg.unassigned)).otherwise(F.coalesce(F.col(field), F.lit(cfg.unassigned)))
 
-        return days.select(
+        return build_settings_daily(t).select(
             "tenant_key", "dt",
             name("account_manager").alias("account_manager"),
             name("sales_manager").alias("sales_manager"),
