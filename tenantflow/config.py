@@ -54,3 +54,39 @@ class ReportConfig:
 
 
 DEFAULT = ReportConfig()
+
+
+@dataclass(frozen=True)
+class ReferralRule:
+    """Payout to a referral partner for months ``month_from..month_to`` after launch
+    (the launch month is 1): ``fee * (1 - tax) * bonus``."""
+
+    month_from: int
+    month_to: int
+    tax: float
+    bonus: float
+
+
+@dataclass(frozen=True)
+class SalesBonusRule:
+    """Commission rates of the four sales roles for one lead type, paid for ``days``
+    days from the first paid day."""
+
+    lead_type: str
+    days: int
+    manager_rate: float
+    lead_rate: float
+    telemarketing_rate: float
+    telemarketing_lead_rate: float
+
+
+# Business parameters of the payout reports. They are agreements, not data, and
+# are meant to be replaced by the caller; these defaults are illustrative.
+DEFAULT_REFERRAL_RULES = (ReferralRule(1, 12, 0.2, 0.1), ReferralRule(13, 10_000, 0.2, 0.05))
+DEFAULT_SALES_RULES = (
+    SalesBonusRule("traffic", 90, 0.05, 0.01, 0.0, 0.0),
+    SalesBonusRule("sales", 90, 0.05, 0.01, 0.0, 0.0),
+    SalesBonusRule("partner", 90, 0.05, 0.01, 0.0, 0.0),
+    SalesBonusRule("tm", 90, 0.05, 0.01, 0.02, 0.005),
+)
+TELEMARKETING_PAID_FROM = "2023-12-01"
