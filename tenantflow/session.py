@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from typing import Callable
 
 from pyspark.sql import SparkSession
 
@@ -23,11 +24,11 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "ten
     )
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+def checkpoint_dir(spark: SparkSession, fallback: str | Callable[[], str] | None = None) -> str:
     """The shared checkpoint folder named by the cluster (``spark.checkpoint.dir``).
 
-    The setting is read from the session. A fallback is used only where the
-    session names none, as in local tests.
+    The setting is read from the session. A fallback (a folder, or a function
+    making one) is used only where the session names none, as in local tests.
     """
     sc = spark.sparkContext
     current = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -37,6 +38,8 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
         return current
     if fallback is None:
         raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
+    if callable(fallback):
+        fallback = fallback()
     os.makedirs(fallback, exist_ok=True)
     sc.setCheckpointDir(fallback)
     return sc.getCheckpointDir() or fallback

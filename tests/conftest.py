@@ -13,8 +13,6 @@ import time
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.compare import assert_same_rows, run_reference_sql  # noqa: F401  (re-exported for tests)
-
 
 # Collected timestamps are rendered in the process time zone; pin it to UTC.
 os.environ["TZ"] = "UTC"
