@@ -46,3 +46,17 @@ def test_totals_hold_both_lookbacks(spark, sf001):
     daily = conversion.conversion_adaptive_daily(spark, sf001)
     tot = df.filter((F.col("project_manager") == "Total") & (F.col("lookback") == 90)).drop("lookback", "project_manager")
     assert sorted(map(tuple, tot.collect())) == sorted(map(tuple, daily.collect()))
+
+
+def test_launch_conversion_keeps_launch_rows_and_takes_the_manager_rate(spark, sf001):
+    got = conversion.launch_conversion(spark, sf001).toPandas()
+    detail = conversion.launch_detail(spark, sf001).toPandas()
+    assert len(got) == len(detail) > 0
+    rates = conversion.conversion_by_manager(spark, sf001).filter(F.col("lookback") == 90).toPandas()
+    want = {(r.project_manager, r.dt): r.cr for r in rates.itertuples()}
+    for r in got.itertuples():
+        w = want.get((r.project_manager, r.dt))
+        if w is None or w != w:
+            assert r.cr_via_manager is None or r.cr_via_manager != r.cr_via_manager
+        else:
+            assert abs(r.cr_via_manager - w) < 1e-12
