@@ -43,7 +43,7 @@ def build_launches(t: Tables) -> DataFrame:
             .withColumn("is_start", F.col("dt") == F.col("fee_start_date"))
         )
         return led.select("tenant_key", "dt", "episode", "fee_start_date", "fee_start", "is_start")
-    return t.memo("launches", build)
+    return t.hub("launches", build)
 
 
 def tenant_launches(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
@@ -86,7 +86,7 @@ def build_fee_dynamics(t: Tables) -> DataFrame:
         df = net_to_peak_day(df, ["tenant_key"], "month", "dt", "fee_delta", "month_net_up", "month_net_down")
         return df.select("tenant_key", "dt", "status", "fee", "fee_delta_all", "fee_delta", "fee_up", "fee_down",
                          "month_net_up", "month_net_down")
-    return t.memo("fee_dynamics", build)
+    return t.hub("fee_dynamics", build)
 
 
 def fee_dynamics_daily(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
@@ -173,7 +173,7 @@ def build_lifecycle_flags(t: Tables) -> DataFrame:
                 f"{name}_in",
                 F.when((F.col(name) == 1) & (F.coalesce(F.lag(name).over(w), F.lit(0)) == 0), 1).otherwise(0).cast("int"))
         return led.select("tenant_key", "dt", *ind.keys(), *[f"{n}_in" for n in list(ind)[:5]])
-    return t.memo("lifecycle_flags", build)
+    return t.hub("lifecycle_flags", build)
 
 
 def lifecycle_flags_daily(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:

@@ -70,7 +70,7 @@ def build_member_stock(t: Tables) -> DataFrame:
         return stock_from_flows(days, member_flows(t), ["tenant_key"], "dt", "created", "deleted", "members").select(
             "tenant_key", "dt", "members",
             F.col("created").alias("created_today"), F.col("deleted").alias("deleted_today"))
-    return t.memo("member_stock", build)
+    return t.hub("member_stock", build)
 
 
 def member_stock_daily(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:

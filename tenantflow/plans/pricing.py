@@ -65,7 +65,7 @@ def build_legacy_prices(t: Tables) -> DataFrame:
             F.lit(None).cast("bigint").alias("band_to"), F.lit(None).cast("bigint").alias("fee_value"),
             "forecast_members", F.lit(None).cast("bigint").alias("fee_value_forecast"))
         return priced.unionByName(unpriced)
-    return t.memo("legacy_prices", build)
+    return t.hub("legacy_prices", build)
 
 
 def legacy_tier_price_daily(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:

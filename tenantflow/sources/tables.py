@@ -12,6 +12,7 @@ Spark can reuse its exchanges.
 from __future__ import annotations
 
 import os
+import tempfile
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantflow.config import DEFAULT, ReportConfig
+from tenantflow.session import checkpoint_dir
 
 MONEY = T.DecimalType(18, 2)
 TS = T.TimestampType()
@@ -134,6 +136,22 @@ class Tables:
             self._memo[name] = build()
         return self._memo[name]
 
+    def hub(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Memoize a hub mart that many plans read, and cut its lineage.
+
+        The mart is computed once and checkpointed into the session's shared
+        checkpoint folder (``spark.checkpoint.dir``; a local folder only where the
+        session names none). Every later plan reads those files instead of
+        re-planning, and possibly recomputing, the mart in each of its branches,
+        and a lost executor costs a re-read, not a recomputation. The checkpoint
+        keeps the mart's partitioning, so windows by tenant downstream need no
+        new shuffle.
+        """
+        def materialize() -> DataFrame:
+            checkpoint_dir(self.spark, fallback=lambda: tempfile.mkdtemp(prefix="tenantflow-checkpoints-"))
+            return build().checkpoint(eager=True)
+        return self.memo(name, materialize)
+
     def raw(self, name: str) -> DataFrame:
         def build() -> DataFrame:
             if name in self.paths:
