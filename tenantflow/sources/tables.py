@@ -15,6 +15,7 @@ import os
 import tempfile
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,7 +150,12 @@ class Tables:
         """
         def materialize() -> DataFrame:
             checkpoint_dir(self.spark, fallback=lambda: tempfile.mkdtemp(prefix="tenantflow-checkpoints-"))
-            return build().checkpoint(eager=True)
+            df = build().persist(StorageLevel.MEMORY_AND_DISK)
+            # The eager checkpoint runs one job and writes the files from the persisted
+            # blocks; without them the plan would be computed a second time to write.
+            out = df.checkpoint(eager=True)
+            df.unpersist()
+            return out
         return self.memo(name, materialize)
 
     def raw(self, name: str) -> DataFrame:
