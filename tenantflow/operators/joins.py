@@ -6,26 +6,31 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def left_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | None = None) -> DataFrame:
-    """Left join a dimension on a nullable foreign key.
+def left_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | None = None,
+                spread: int = 256) -> DataFrame:
+    """Left join a dimension on a nullable foreign key, in one pass over the facts.
 
     Fact rows whose key is NULL can never match, yet a plain outer join would
-    hash all of them to one shuffle partition. They bypass the join and are
-    unioned back with NULL dimension columns. Matching rows take the normal
-    path, where Spark broadcasts the dimension if its measured size allows and
-    AQE splits skewed partitions otherwise.
+    hash all of them to one shuffle partition. The join gets a second key: 0 on
+    every dimension row and on fact rows with a key, and a value from 1 to
+    ``spread`` taken from a hash of the fact row where the key is NULL. Rows with
+    a key meet their dimension row as before; NULL-key rows are spread over up
+    to ``spread`` partitions and come out with NULL dimension columns. Spark
+    broadcasts the dimension when its measured size allows, and AQE splits
+    skewed partitions otherwise.
     """
     dim_key = dim_key or fact_key
-    renamed = dim.withColumnRenamed(dim_key, "_lookup_key")
-    extra = [c for c in renamed.columns if c != "_lookup_key"]
-    keyed = fact.filter(F.col(fact_key).isNotNull()).join(
-        renamed, F.col(fact_key) == F.col("_lookup_key"), "left").drop("_lookup_key")
-    unkeyed = fact.filter(F.col(fact_key).isNull())
-    for c in extra:
-        unkeyed = unkeyed.withColumn(c, F.lit(None).cast(renamed.schema[c].dataType))
-    return keyed.unionByName(unkeyed)
+    renamed = dim.withColumnRenamed(dim_key, "_lookup_key").withColumn("_lookup_spread", F.lit(0))
+    atomic = [f.name for f in fact.schema.fields
+              if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
+    spread_key = F.when(F.col(fact_key).isNull(),
+                        F.pmod(F.xxhash64(*[F.col(c) for c in atomic]), F.lit(spread)) + 1).otherwise(F.lit(0))
+    keyed = fact.withColumn("_fact_spread", spread_key.cast("long"))
+    cond = (F.col(fact_key) == F.col("_lookup_key")) & (F.col("_fact_spread") == F.col("_lookup_spread"))
+    return keyed.join(renamed, cond, "left").drop("_lookup_key", "_lookup_spread", "_fact_spread")
 
 
 def distinct_flags(df: DataFrame, keys: Sequence[str], flags: dict[str, "F.Column"]) -> DataFrame:
