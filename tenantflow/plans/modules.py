@@ -213,14 +213,13 @@ def usage_facts(t: Tables) -> DataFrame:
         & F.greatest(*[roles.contains(r) for r in STAFF_ROLES])
         & since_local_day("created_at", REPORT_START, off)
     ).select("tenant_key", local_date("created_at", off).alias("dt"), "entity", "entity_id")
-    # Only mailing and promo-code actions need their entity; the rest skip the join.
-    mailing_rows = left_lookup(a.filter(F.col("entity") == "MailingBrand"),
-                               mailing_attributes(t).drop("tenant_key"), "entity_id", "mailing_id")
+    # Mailing and promo-code actions look up their entity; for other rows the
+    # reference is NULL and the lookup passes them through (one scan of the log).
+    a = a.withColumn("mailing_ref", F.when(F.col("entity") == "MailingBrand", F.col("entity_id")))
+    a = a.withColumn("code_ref", F.when(F.col("entity") == "Promocode", F.col("entity_id")))
+    rows = left_lookup(a, mailing_attributes(t).drop("tenant_key"), "mailing_ref", "mailing_id")
     codes = t.promo_codes().select("promo_code_id", "code_type", _flag(F.col("is_deleted")).alias("c_deleted"))
-    code_rows = left_lookup(a.filter(F.col("entity") == "Promocode"), codes, "entity_id", "promo_code_id")
-    other_rows = a.filter(~F.col("entity").isin("MailingBrand", "Promocode"))
-    rows = mailing_rows.unionByName(code_rows, allowMissingColumns=True).unionByName(
-        other_rows, allowMissingColumns=True)
+    rows = left_lookup(rows, codes, "code_ref", "promo_code_id")
     entity, no_id = F.col("entity"), F.col("entity_id").isNull()
     is_mailing, is_code = entity == "MailingBrand", entity == "Promocode"
     rules = {k: is_mailing & c for k, c in _mailing_rules("m_type", with_parent_nulls=no_id).items()}
