@@ -46,12 +46,18 @@ class ReportConfig:
     # 31 Dec to 8 Jan are not counted as onboarding days.
     holiday_month_days: tuple = field(default=((12, 31), (1, 1), (1, 2), (1, 3), (1, 4),
                                                (1, 5), (1, 6), (1, 7), (1, 8)))
+    # Folder written by ``publish_marts`` for this ``as_of`` (``.../as_of=<date>``); when
+    # given, reports read the published ledger from it instead of rebuilding it.
+    hub_dir: str | None = None
 
     def with_as_of(self, as_of: dt.date | str) -> "ReportConfig":
         if isinstance(as_of, str):
             as_of = dt.date.fromisoformat(as_of)
         return ReportConfig(**{**self.__dict__, "as_of": as_of})
 
+    def with_hub_dir(self, hub_dir: str | None) -> "ReportConfig":
+        return ReportConfig(**{**self.__dict__, "hub_dir": hub_dir})
+
 
 DEFAULT = ReportConfig()
 

@@ -204,7 +204,7 @@ def build_ledger(t: Tables) -> DataFrame:
         )
         led = led.join(build_managers(t), ["tenant_key", "dt"], "left")
         return led.select(*LEDGER_COLUMNS)
-    return t.hub("ledger", build)
+    return t.hub("ledger", build, published="tenant_ledger_daily")
 
 
 def tenant_ledger_daily(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:

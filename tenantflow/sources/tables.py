@@ -137,7 +137,7 @@ class Tables:
             self._memo[name] = build()
         return self._memo[name]
 
-    def hub(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def hub(self, name: str, build: Callable[[], DataFrame], published: str | None = None) -> DataFrame:
         """Memoize a hub mart that many plans read, and cut its lineage.
 
         The mart is computed once and checkpointed into the session's shared
@@ -147,8 +147,17 @@ class Tables:
         and a lost executor costs a re-read, not a recomputation. The checkpoint
         keeps the mart's partitioning, so windows by tenant downstream need no
         new shuffle.
+
+        When the config names a ``hub_dir`` and the mart was published there under
+        the name ``published`` (restricted to ``only_tenants`` when given), it is read
+        from there instead: one build serves every report of a refresh.
         """
         def materialize() -> DataFrame:
+            if published and self.config.hub_dir:
+                stored = self.spark.read.parquet(os.path.join(self.config.hub_dir, published)).drop("month")
+                if self.only_tenants is not None:
+                    stored = stored.join(self.only_tenants.select("tenant_key").distinct(), "tenant_key", "left_semi")
+                return stored
             checkpoint_dir(self.spark, fallback=lambda: tempfile.mkdtemp(prefix="tenantflow-checkpoints-"))
             df = build().persist(StorageLevel.MEMORY_AND_DISK)
             # The eager checkpoint runs one job and writes the files from the persisted
