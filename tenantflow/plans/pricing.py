@@ -9,7 +9,6 @@ from tenantflow.config import DEFAULT, ReportConfig
 from tenantflow.functions import local_date
 from tenantflow.operators.bands import TIER_SCHEMA, band_price, tier_bands
 from tenantflow.operators.intervals import explode_days
-from tenantflow.plans.ledger import build_ledger
 from tenantflow.plans.members import build_member_stock
 from tenantflow.sources import Tables
 
