@@ -144,9 +144,7 @@ class Tables:
         checkpoint folder (``spark.checkpoint.dir``; a local folder only where the
         session names none). Every later plan reads those files instead of
         re-planning, and possibly recomputing, the mart in each of its branches,
-        and a lost executor costs a re-read, not a recomputation. The checkpoint
-        keeps the mart's partitioning, so windows by tenant downstream need no
-        new shuffle.
+        and a lost executor costs a re-read, not a recomputation.
 
         When the config names a ``hub_dir`` and the mart was published there under
         the name ``published`` (restricted to ``only_tenants`` when given), it is read
