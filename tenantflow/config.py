@@ -49,12 +49,19 @@ class ReportConfig:
     # Folder written by ``publish_marts`` for this ``as_of`` (``.../as_of=<date>``); when
     # given, reports read the published ledger from it instead of rebuilding it.
     hub_dir: str | None = None
+    # When set, hub marts are written as tables bucketed (and sorted) by tenant into this
+    # many buckets, instead of being checkpointed: windows by tenant then read them
+    # without a shuffle. The tables are registered in the session catalog.
+    hub_buckets: int | None = None
 
     def with_as_of(self, as_of: dt.date | str) -> "ReportConfig":
         if isinstance(as_of, str):
             as_of = dt.date.fromisoformat(as_of)
         return ReportConfig(**{**self.__dict__, "as_of": as_of})
 
+    def with_hub_buckets(self, buckets: int | None) -> "ReportConfig":
+        return ReportConfig(**{**self.__dict__, "hub_buckets": buckets})
+
     def with_hub_dir(self, hub_dir: str | None) -> "ReportConfig":
         return ReportConfig(**{**self.__dict__, "hub_dir": hub_dir})
 

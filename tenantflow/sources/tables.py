@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 from typing import Callable
 
 from pyspark import StorageLevel
@@ -144,7 +145,10 @@ class Tables:
         checkpoint folder (``spark.checkpoint.dir``; a local folder only where the
         session names none). Every later plan reads those files instead of
         re-planning, and possibly recomputing, the mart in each of its branches,
-        and a lost executor costs a re-read, not a recomputation.
+        and a lost executor costs a re-read, not a recomputation. With
+        ``config.hub_buckets`` set, the mart is written instead as a table bucketed
+        and sorted by tenant under that folder, so windows by tenant read it
+        without a shuffle.
 
         When the config names a ``hub_dir`` and the mart was published there under
         the name ``published`` (restricted to ``only_tenants`` when given), it is read
@@ -156,7 +160,12 @@ class Tables:
                 if self.only_tenants is not None:
                     stored = stored.join(self.only_tenants.select("tenant_key").distinct(), "tenant_key", "left_semi")
                 return stored
-            checkpoint_dir(self.spark, fallback=lambda: tempfile.mkdtemp(prefix="tenantflow-checkpoints-"))
+            root = checkpoint_dir(self.spark, fallback=lambda: tempfile.mkdtemp(prefix="tenantflow-checkpoints-"))
+            if self.config.hub_buckets:
+                table = f"tenantflow_hub_{name}_{uuid.uuid4().hex}"
+                (build().write.option("path", os.path.join(root, "hubs", table))
+                 .bucketBy(self.config.hub_buckets, "tenant_key").sortBy("tenant_key", "dt").saveAsTable(table))
+                return self.spark.table(table)
             df = build().persist(StorageLevel.MEMORY_AND_DISK)
             # The eager checkpoint runs one job and writes the files from the persisted
             # blocks; without them the plan would be computed a second time to write.

@@ -27,3 +27,16 @@ def test_balance_reconciles(spark, sf001):
 def test_ledger_unique_per_tenant_day(spark, sf001):
     led = ledger.tenant_ledger_daily(spark, sf001)
     assert led.count() == led.select("tenant_key", "dt").distinct().count()
+
+
+def test_bucketed_hub_gives_the_same_rows_and_no_window_shuffle(spark, sf001):
+    from tenantflow.config import DEFAULT
+
+    cfg = DEFAULT.with_hub_buckets(4)
+    got = ledger.status_transitions(spark, sf001, cfg)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "Exchange" not in plan
+    want = ledger.status_transitions(spark, sf001)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, ledger.revenue_daily(spark, sf001, cfg).collect())) == sorted(
+        map(tuple, ledger.revenue_daily(spark, sf001).collect()))
