@@ -12,13 +12,16 @@ Repeated rows are packed each on its own. Sequence ids differ between tasks.
 
 from __future__ import annotations
 
+import json
+import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +30,10 @@ from tokenizers import Tokenizer
 from tenantflow.llm.common import small_batches
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-MAX_CACHED = 400_000
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: A space before white space or the end; elsewhere a space always begins a token.
+LOOSE_SPACE = re.compile(r" (?=\s|$)")
+MAX_CACHED = 150_000
 
 
 @dataclass(frozen=True)
@@ -43,26 +48,41 @@ class Limits:
 
 
 class WordEncoder:
-    """Token ids as little-endian 32-bit bytes. Splits repeat a lot, so each is tokenised once while it is cached."""
+    """Token ids as little-endian 32-bit bytes, with those of frequent words kept at hand.
+
+    Reads a byte-level BPE vocabulary whose ids follow the order of its merges, and merges with
+    tiktoken, which is several times faster on single words. The ids are those of the tokenizers library.
+    """
 
     def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        spec = json.loads(tokenizer_json)
+        self.source = tokenizer_json
+        self.special = {t["content"] for t in spec["added_tokens"]}
+        # The vocabulary writes bytes as characters: printable ones as they are, the others from 256 on.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in plain]
+        byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+        ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in self.special}
+        self.merge = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.cache: dict[str, bytes] = {}
 
+    def ids(self, text: str) -> bytes:
+        return array("I", self.merge(text)).tobytes()
+
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = SPLIT.findall(text)
-        try:
-            return b"".join(map(self.cache.__getitem__, words))
-        except KeyError:
-            if len(self.cache) > MAX_CACHED:
-                self.cache.clear()
-            new = list({w for w in words if w not in self.cache})
-            for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.cache[w] = np.array(e.ids, "<u4").tobytes()
-            return b"".join(map(self.cache.__getitem__, words))
+            return array("I", Tokenizer.from_str(self.source).encode(text, add_special_tokens=False).ids).tobytes()
+        if LOOSE_SPACE.search(text):
+            return self.ids(text)
+        first, *words = text.split(" ")
+        known = list(map(self.cache.get, words))
+        if None in known:
+            for i, (word, ids) in enumerate(zip(words, known)):
+                if ids is None:
+                    known[i] = ids = self.ids(" " + word)
+                    if len(self.cache) < MAX_CACHED:
+                        self.cache[word] = ids
+        return self.ids(first) + b"".join(known)
 
 
 @dataclass
