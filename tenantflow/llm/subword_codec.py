@@ -26,7 +26,7 @@ from tenantflow.llm.text_arrays import prefix_hash, span_hash
 BLANK = 0x2581          # what the vocabulary writes for a space
 LITERAL_BLANK = 0x110000  # that very character in a text; never part of a piece
 BYTE_COST = 30.0
-MAX_CHARS = 3_000_000
+MAX_CHARS = 2_000_000
 MATRIX = 48             # longer parts are searched one by one
 
 
