@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantflow.session import checkpoint_dir
@@ -32,8 +32,16 @@ def small_batches(spark: SparkSession, rows: int = 500) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
-def text_or_empty(column: str = "text") -> Column:
-    return F.coalesce(F.col(column), F.lit(""))
+def wrapped(df: DataFrame, *own: str) -> DataFrame:
+    """The columns ``own`` beside all others in a struct ``row``, so that no name clashes with an operator's."""
+    others = [F.col(f"`{c}`") for c in df.columns if c not in own]
+    return df.select(F.struct(F.lit(0).alias(""), *others).alias("row"), *own)
+
+
+def unwrapped(df: DataFrame, columns: list[str], own: tuple[str, ...], new: tuple[str, ...] = ()) -> DataFrame:
+    """Undo ``wrapped``: the first ``columns`` again, followed by ``new`` ones, which replace any of the same name."""
+    first = [F.col(c) if c in own else F.col("row").getField(c).alias(c) for c in columns if c not in new]
+    return df.select(*first, *new)
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:

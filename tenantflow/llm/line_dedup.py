@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenantflow.llm.common import stored, unwrapped, wrapped
+
 
 def _line_hash(line: Column) -> Column:
     """Hash of a line, alike for other spacing and case."""
@@ -28,28 +30,29 @@ def boilerplate_lines(docs: DataFrame, site_col: str = "source", min_sites: int
                          F.explode(F.split("text", "\n")).alias("line"))
              .where(F.size(F.split(F.trim("line"), r"\s+")) >= min_words)
              .select("doc_id", "site", _line_hash(F.col("line")).alias("line")))
-    # A line on few documents can't be on many sites; counting first spares it a sketch.
-    often = lines.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("keeper")).where(F.col("n") >= min_sites)
-    common = lines.join(often.select("line", "keeper"), "line")
-    spread = common.groupBy("line", "keeper").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", lg_k)).alias("sites"))
     error = 4 * 1.04 / 2 ** (lg_k / 2)
-    near = F.col("sites").between(int(min_sites * (1 - error)) - 1, int(min_sites * (1 + error)) + 1)
-    exact = (common.join(spread.where(near).select("line"), "line", "left_semi")
-             .groupBy("line", "keeper", "site").agg(F.lit(1).alias("one"))
-             .groupBy("line", "keeper").agg(F.count("*").alias("sites")))
+    low, high = int(min_sites * (1 - error)) - 1, int(min_sites * (1 + error)) + 1
+    # Tasks merge their sketches, so a line on very many documents is one row per task.
+    spread = lines.groupBy("line").agg(F.min("doc_id").alias("keeper"), F.hll_sketch_estimate(F.hll_sketch_agg("site", lg_k)).alias("sites"))
+    spread = stored(spread.where(F.col("sites") >= low))
+    near = F.col("sites") <= high
+    exact = (lines.join(spread.where(near).select("line"), "line", "left_semi")
+             .groupBy("line", "site").agg(F.min("doc_id").alias("keeper"))
+             .groupBy("line").agg(F.min("keeper").alias("keeper"), F.count("*").alias("sites")))
     return spread.where(~near).unionByName(exact).where(F.col("sites") >= min_sites)
 
 
 def remove_boilerplate(docs: DataFrame, site_col: str = "source", min_sites: int = 10, min_words: int = 4) -> DataFrame:
     """Take boilerplate lines out of ``text`` and add ``n_removed_lines``; every row stays."""
-    found = boilerplate_lines(docs, site_col, min_sites, min_words)
+    found = stored(boilerplate_lines(docs, site_col, min_sites, min_words))
     lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).select(
         "doc_id", _line_hash(F.col("line")).alias("line"))
     gone = (lines.join(found, "line").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_gone")))
-    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumn("_lines", F.split("text", "\n"))
+    joined = (wrapped(docs, "doc_id", "text").join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+              .withColumn("_lines", F.split("text", "\n")))
     kept = F.filter("_lines", lambda x: ~F.array_contains("_gone", _line_hash(x)))
-    return (joined.withColumn("_kept", F.when(F.col("_gone").isNull(), F.col("_lines")).otherwise(kept))
-            .withColumns({"text": F.array_join("_kept", "\n"),
-                          "n_removed_lines": F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)).cast("long")})
-            .drop("_id", "_gone", "_lines", "_kept"))
+    out = (joined.withColumn("_kept", F.when(F.col("_gone").isNull(), F.col("_lines")).otherwise(kept))
+           .withColumns({"text": F.array_join("_kept", "\n"),
+                         "n_removed_lines": F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)).cast("long")}))
+    return unwrapped(out, docs.columns, ("doc_id", "text"), ("n_removed_lines",))

@@ -179,4 +179,4 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
 def keep_one_per_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs`` without those that are similar to a document with a smaller id."""
     copies = similar_documents(docs, threshold).where("class_id <> doc_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")

@@ -118,7 +118,7 @@ def _features(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             yield pa.record_batch({"f": pa.array(list(text_features(batch.column(0))), pa.list_(pa.float32()))})
     rows = docs.select("text").mapInArrow(run, "f array<float>").collect()
-    return np.array([r.f for r in rows], np.float32).reshape(len(rows), -1)
+    return np.array([r.f for r in rows], np.float32)
 
 
 def train(docs: DataFrame, labels: DataFrame, max_positive: int = 12_000, max_unlabelled: int = 12_000) -> QualityModel:

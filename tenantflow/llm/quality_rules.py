@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenantflow.llm.common import unwrapped, wrapped
+
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
 
@@ -44,7 +46,7 @@ def rule_ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    split = (docs.withColumn("_text", text)
+    split = (wrapped(docs, text_col).withColumn("_text", text)
              .withColumn("_words", F.filter(F.split("_text", WORD_BREAK), lambda w: w != ""))
              .withColumn("_lines", lines)
              .withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w))))
@@ -65,8 +67,8 @@ def rule_ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
     }
     out = windows.withColumns({k: v.cast("long") for k, v in measures.items()})
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)) for i, rule in enumerate(RULES.values())]
-    return (out.withColumn("failed_rules", reduce(lambda a, b: a.bitwiseOR(b), bits).cast("long"))
-            .drop("_text", "_words", "_lines", "_hashes", "_windows"))
+    out = out.withColumn("failed_rules", reduce(lambda a, b: a.bitwiseOR(b), bits).cast("long"))
+    return unwrapped(out, docs.columns, (text_col,), (*measures, "failed_rules"))
 
 
 def _covered_by_repeats(windows: Column) -> Column:

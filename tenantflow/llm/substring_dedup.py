@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantflow.llm.common import small_batches, stored
-from tenantflow.llm.text_arrays import find_words, powers, mix, text_blocks
+from tenantflow.llm.common import small_batches, stored, unwrapped, wrapped
+from tenantflow.llm.text_arrays import find_words, mix, powers, text_blocks
 
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?")] = True
@@ -81,8 +81,9 @@ def without_spans(text: Column, spans: Column) -> Column:
 def remove_repeats(docs: DataFrame, min_words: int = 6) -> DataFrame:
     """Cut repeated passages out of ``text``; ``removed_spans`` has their places in the original text."""
     spans = repeated_spans(docs, min_words).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    joined = wrapped(docs, "doc_id", "text").join(spans, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     none = F.array().cast("array<struct<start:int,end:int>>")
-    return joined.withColumns({
+    out = joined.withColumns({
         "text": F.when(F.col("_spans").isNull(), F.col("text")).otherwise(without_spans(F.col("text"), F.col("_spans"))),
-        "removed_spans": F.coalesce("_spans", none)}).drop("_id", "_spans")
+        "removed_spans": F.coalesce("_spans", none)})
+    return unwrapped(out, docs.columns, ("doc_id", "text"), ("removed_spans",))

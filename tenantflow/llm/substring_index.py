@@ -27,13 +27,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tenantflow.llm.text_arrays import mix, powers, prefix_hash, span_hash
 
 SPAN = 50               # bytes of a repeated string
 PREFIX = 16             # bytes by which samples are chosen and dealt out
 LEFT = SPAN - PREFIX    # a string begins this many bytes before its sample at most
-SEGMENT = 1 << 21
+SEGMENT = 1 << 20
 _PLACE = np.uint64(22)
 
 REPEATED, SHARED = 1, 2
@@ -101,7 +102,7 @@ class Block:
         order = np.argsort(rank, kind="stable")
         if (np.diff(rank[order]) == 0).any():
             order = np.array(sorted(range(len(rank)), key=lambda i: (rank[i], bytes(texts[i]))))
-        self.ids, self.rank = ids.take(pa.array(order)), (rank[order].astype(np.uint64) ^ np.uint64(1 << 63))
+        self.rows, self.rank = table.column("row").combine_chunks().take(pa.array(order)), (rank[order].astype(np.uint64) ^ np.uint64(1 << 63))
         texts = [texts[i] for i in order]
         self.offsets = np.concatenate([[0], np.cumsum([t.size for t in texts])]).astype(np.int64)
         self.data = np.frombuffer(b"".join(texts), np.uint8)
@@ -185,9 +186,10 @@ def induce_starts(context: np.ndarray, low: np.ndarray, high: np.ndarray, doc: n
     return out
 
 
-def repeated_bytes(docs: DataFrame, block_bytes: int = 8 << 20) -> DataFrame:
-    """``doc_id``, the removed ``spans`` (array of ``start`` and ``end`` in bytes) and the ``kept`` bytes of each text."""
-    raw = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"))
+def repeated_bytes(docs: DataFrame, block_bytes: int = 4 << 20) -> DataFrame:
+    """Adds the removed ``spans`` (array of ``start`` and ``end`` in bytes) and the ``kept`` bytes to each row; drops ``text``."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("text", "spans", "kept")])
+    raw = docs.select(others.alias("row"), F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"))
     size = raw.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
     # Long texts go to blocks by content as well, so rows with one common id don't meet in one block.
@@ -230,7 +232,7 @@ def repeated_bytes(docs: DataFrame, block_bytes: int = 8 << 20) -> DataFrame:
 
     def cut_out(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return _result(pa.array([], pa.int64()), [], [], [0])
+            return _result(table.column("row").combine_chunks(), [], [], [0])
         b = Block(table, blocks)
         codes, s = b.codes(replies), b.samples
         starts = b.starts(replies, np.flatnonzero(codes == SHARED))[b.tuple_of]
@@ -251,7 +253,7 @@ def repeated_bytes(docs: DataFrame, block_bytes: int = 8 << 20) -> DataFrame:
             edges = np.flatnonzero(np.diff(np.concatenate([[False], g, [False]]).astype(np.int8)))
             spans.append(edges)
             counts.append(counts[-1] + len(edges) // 2)
-        return _result(b.ids, kept, spans, counts)
+        return _result(b.rows, kept, spans, counts)
 
     tuples = dealt.groupBy("block").applyInArrow(send_tuples, "bucket long, block long, prefix binary, whole binary, doc binary")
     reply = "block long, bucket long, step int, answer binary"
@@ -259,8 +261,9 @@ def repeated_bytes(docs: DataFrame, block_bytes: int = 8 << 20) -> DataFrame:
     contexts = dealt.groupBy("block").cogroup(codes.groupBy("block")).applyInArrow(
         send_bytes, "bucket long, block long, context binary, reach binary, doc binary")
     starts = contexts.groupBy("bucket").applyInArrow(answer_bytes, reply)
-    return dealt.groupBy("block").cogroup(codes.union(starts).groupBy("block")).applyInArrow(
-        cut_out, "doc_id long, spans array<struct<start:long,end:long>>, kept binary")
+    span = T.StructType().add("start", T.LongType()).add("end", T.LongType())
+    result = T.StructType().add("row", raw.schema["row"].dataType).add("spans", T.ArrayType(span)).add("kept", T.BinaryType())
+    return dealt.groupBy("block").cogroup(codes.union(starts).groupBy("block")).applyInArrow(cut_out, result).select("row.*", "spans", "kept")
 
 
 def _table(rows: list[tuple], names: list[str]) -> pa.Table:
@@ -274,21 +277,13 @@ def _answers(table: pa.Table, answers: np.ndarray, sizes: list[int], step: int)
                      "step": pa.array([step] * len(parts), pa.int32()), "answer": pa.array(parts, pa.binary())})
 
 
-def _result(ids: pa.Array, kept: list[bytes], spans: list[np.ndarray], counts: list[int]) -> pa.Table:
+def _result(rows: pa.Array, kept: list[bytes], spans: list[np.ndarray], counts: list[int]) -> pa.Table:
     edges = np.concatenate([*spans, np.zeros(0, np.int64)]).astype(np.int64)
     pairs = pa.StructArray.from_arrays([pa.array(edges[::2]), pa.array(edges[1::2])], ["start", "end"])
-    return pa.table({"doc_id": ids, "spans": pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pairs), "kept": pa.array(kept, pa.binary())})
+    return pa.table({"row": rows, "spans": pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pairs), "kept": pa.array(kept, pa.binary())})
 
 
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated bytes taken out of ``text``; characters cut apart go too."""
-    found = repeated_bytes(docs.select("doc_id", "text")).where(F.size("spans") > 0)
-
-    def to_text(batches):
-        for batch in batches:
-            texts = [x.decode("utf-8", "ignore") for x in batch.column(1).to_pylist()]
-            yield pa.record_batch({"_id": batch.column(0), "_kept": pa.array(texts, pa.string())})
-
-    kept = found.select("doc_id", "kept").mapInArrow(to_text, "_id long, _kept string").dropDuplicates(["_id"])
-    joined = docs.join(kept, F.col("doc_id") == F.col("_id"), "left")
-    return joined.withColumn("text", F.coalesce("_kept", "text")).drop("_id", "_kept")
+    kept = F.coalesce(F.try_validate_utf8(F.col("kept").cast("string")), F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", ""))
+    return repeated_bytes(docs).withColumn("text", kept).select(*docs.columns)

@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenantflow.llm.common import unwrapped, wrapped
+
 #: Public suffixes of more than one label; every other suffix is the last label.
 LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "net.au", "co.jp", "co.nz", "com.br", "co.in", "co.za")
 
@@ -105,14 +107,15 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[UrlRule],
     host, path = url_parts(F.coalesce(F.col(url_col), F.lit("")))
     seen = outcomes.select(url_parts(F.coalesce(F.col("url"), F.lit("")))[0].alias("host"), "good")
     reputation = host_reputation(seen).select(F.col("host").alias("_host"), F.col("good_high").alias("_high"))
-    judged = (pages.withColumns({"host": host, "path": path})
+    judged = (wrapped(pages, url_col).withColumns({"host": host, "path": path})
               .withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
               .join(reputation, F.col("host") == F.col("_host"), "left"))
     by_host = F.when(F.col("_high") < min_good, "block").otherwise("allow")
     by_rule = F.when(F.col("_rule.allow"), "allow").otherwise("block")
-    return judged.withColumns({
+    out = judged.withColumns({
         "rule": F.col("_rule.pattern"), "verdict": F.when(F.col("_rule").isNull(), by_host).otherwise(by_rule),
-        "good_high": F.col("_high")}).drop("_rule", "_host", "_high")
+        "good_high": F.col("_high")})
+    return unwrapped(out, pages.columns, (url_col,), ("host", "path", "rule", "verdict", "good_high"))
 
 
 def page_outcome(html: Column) -> Column:
