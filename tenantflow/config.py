@@ -37,7 +37,6 @@ class ReportConfig:
 
     as_of: dt.date = dt.date(2025, 1, 1)
     local_offset_hours: int = 3
-    calendar_start: dt.date = dt.date(2017, 1, 1)
     manager_history_start: dt.date = dt.date(2022, 10, 1)
     unassigned: str = "Unassigned"
     open_end: dt.date = dt.date(2099, 12, 31)

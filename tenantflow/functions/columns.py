@@ -42,7 +42,7 @@ def month_start(d) -> Column:
 
 def trimmed_or_null(c) -> Column:
     """Trim white space; an empty result becomes NULL."""
-    t = F.trim(_col(c))
+    t = F.trim(_col(c), F.lit(" \t\n\r\f\x0b"))
     return F.when(t == F.lit(""), F.lit(None).cast("string")).otherwise(t)
 
 

@@ -1,10 +1,10 @@
-"""Window operators over ordered rows of a key: running sums, transitions, episodes."""
+"""Window operators over ordered rows of a key: running sums and episodes."""
 
 from __future__ import annotations
 
-from typing import Iterable, Sequence
+from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,24 +22,6 @@ def running_before(keys: Sequence[str], order: Sequence[str]) -> Window:
     return ordered(keys, order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def running_balance(df: DataFrame, keys: Sequence[str], order: Sequence[str], credit: str, debit: str,
-                    out: str = "balance") -> DataFrame:
-    """Cumulative ``credit - debit`` per key in order."""
-    return df.withColumn(out, F.sum(F.col(credit) - F.col(debit)).over(running(keys, order)))
-
-
-def in_set(c: Column, values: Iterable[int]) -> Column:
-    return c.isin(list(values))
-
-
-def transition_flag(df: DataFrame, keys: Sequence[str], order: Sequence[str], state: str,
-                    from_set: Iterable[int], to_set: Iterable[int], out: str) -> DataFrame:
-    """1 where the state moves from ``from_set`` (previous row) into ``to_set``."""
-    prev = F.lag(F.col(state)).over(ordered(keys, order))
-    flag = (in_set(prev, from_set) & in_set(F.col(state), to_set))
-    return df.withColumn(out, F.when(flag, 1).otherwise(0))
-
-
 def episodes(df: DataFrame, keys: Sequence[str], order: Sequence[str], boundary: str,
              out: str = "episode") -> DataFrame:
     """Episode number: count of boundary rows strictly before the current row.
@@ -69,17 +51,3 @@ def net_to_peak_day(df: DataFrame, keys: Sequence[str], period: str, order: str,
         .withColumn(down, F.when(F.col("_peak") & (F.col("_net") < 0), F.col("_net")).otherwise(F.lit(0)).cast("bigint"))
         .drop("_net", "_peak")
     )
-
-
-def first_milestones(df: DataFrame, keys: Sequence[str], time: str,
-                     milestones: dict[str, tuple[Column, dict[str, str]]]) -> DataFrame:
-    """Per key, the first ``time`` meeting each condition and values on that row.
-
-    ``milestones`` maps an output name to ``(condition, {out_col: value_col})``.
-    """
-    aggs = []
-    for name, (cond, values) in milestones.items():
-        aggs.append(F.min(F.when(cond, F.col(time))).alias(name))
-        for out_col, value_col in values.items():
-            aggs.append(F.min_by(F.col(value_col), F.when(cond, F.col(time))).alias(out_col))
-    return df.groupBy(*keys).agg(*aggs)

@@ -13,6 +13,9 @@ so no fact row is ever shuffled next to a window.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from tenantflow.config import DEFAULT, ReportConfig
 from tenantflow.functions import json_bool, json_str, local_date, monthly_fee
 from tenantflow.operators.intervals import explode_days, validity_intervals
 from tenantflow.operators.windows import running
+from tenantflow.sinks import output_root, write_sorted_by_month
 from tenantflow.sources import Tables
 
 LEDGER_COLUMNS = [
@@ -30,31 +34,34 @@ LEDGER_COLUMNS = [
 
 # -- settings ------------------------------------------------------------------
 
+def parsed_settings(log: DataFrame) -> DataFrame:
+    """The fields of each settings version, typed."""
+    s = F.col("settings")
+    started = json_str(s, "$.integrationStartedAt")
+    return log.select(
+        "tenant_key",
+        "created_at",
+        json_str(s, "$.accountManager.username").alias("account_manager"),
+        json_str(s, "$.salesManager").alias("sales_manager"),
+        json_str(s, "$.projectManager").alias("project_manager"),
+        json_str(s, "$.leadType").alias("lead_type"),
+        json_str(s, "$.leadSource").alias("lead_source"),
+        F.try_to_timestamp(F.concat(started, F.lit(" +0000")),
+                           F.lit("yyyy-MM-dd HH:mm:ss Z")).alias("integration_started_at"),
+        json_str(s, "$.archiveReason").alias("archive_reason"),
+        json_str(s, "$.archiveComment").alias("archive_comment"),
+        json_bool(s, "$.possibleComeBack").alias("possible_come_back"),
+    )
+
+
 def build_settings(t: Tables) -> DataFrame:
-    """One row per distinct settings version with its fields parsed and typed."""
-    def build() -> DataFrame:
-        s = F.col("settings")
-        started = F.get_json_object(s, "$.integrationStartedAt")
-        return t.settings_log().select(
-            "tenant_key",
-            "created_at",
-            json_str(s, "$.accountManager.username").alias("account_manager"),
-            json_str(s, "$.salesManager").alias("sales_manager"),
-            json_str(s, "$.projectManager").alias("project_manager"),
-            json_str(s, "$.leadType").alias("lead_type"),
-            json_str(s, "$.leadSource").alias("lead_source"),
-            F.try_to_timestamp(F.concat(F.trim(started), F.lit(" +0000")),
-                               F.lit("yyyy-MM-dd HH:mm:ss Z")).alias("integration_started_at"),
-            json_str(s, "$.archiveReason").alias("archive_reason"),
-            json_str(s, "$.archiveComment").alias("archive_comment"),
-            json_bool(s, "$.possibleComeBack").alias("possible_come_back"),
-        )
-    return t.memo("settings", build)
+    """Settings versions of the reported tenants."""
+    return t.memo("settings", lambda: parsed_settings(t.settings_log()))
 
 
 def parse_tenant_settings(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    """Settings history parsed into typed columns, one row per distinct version."""
-    return build_settings(Tables(spark, base_dir, config))
+    """Settings history of all tenants, test tenants included, parsed into typed columns; one row per distinct version."""
+    return parsed_settings(Tables(spark, base_dir, config).raw("tenant_settings_log").distinct())
 
 
 # -- status intervals -------------------------------------------------------------
@@ -186,7 +193,7 @@ def build_ledger(t: Tables) -> DataFrame:
     def build() -> DataFrame:
         cfg = t.config
         iv = build_status_intervals(t).join(ledger_start_days(t), "tenant_key")
-        lo = F.greatest(F.col("dt_from"), F.col("start_day"), F.lit(cfg.calendar_start))
+        lo = F.greatest(F.col("dt_from"), F.col("start_day"))
         hi = F.least(F.col("dt_to"), F.lit(cfg.as_of))
         days = explode_days(iv.select("tenant_key", "status", "dt_from", "dt_to", "start_day"), lo, hi)
         zero = F.lit(0).cast("decimal(18,2)")
@@ -208,8 +215,16 @@ def build_ledger(t: Tables) -> DataFrame:
 
 
 def tenant_ledger_daily(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    """Daily ledger per tenant: status, charge, monthly fee, deposits, balance, managers."""
-    return build_ledger(Tables(spark, base_dir, config))
+    """Daily ledger per tenant: status, charge, monthly fee, deposits, balance, managers.
+
+    Written as a table partitioned by month, in a new folder for each run, so an earlier
+    result stays readable. With ``config.hub_dir`` the published ledger is returned.
+    """
+    ledger = build_ledger(Tables(spark, base_dir, config))
+    if config.hub_dir:
+        return ledger
+    path = os.path.join(output_root(spark), "ledger", f"as_of={config.as_of}-{uuid.uuid4().hex}")
+    return write_sorted_by_month(ledger, path).select(*LEDGER_COLUMNS)
 
 
 # -- reports on the ledger ------------------------------------------------------------

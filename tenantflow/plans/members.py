@@ -8,6 +8,7 @@ aggregation; only those flows meet the ledger.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +41,10 @@ def ingest_members(spark: SparkSession, base_dir: str, config: ReportConfig = DE
     """Load members with a declared schema, flag bad deletions and write two tables.
 
     ``<out>/members`` holds every member (bad rows included, flagged);
-    ``<out>/members_quarantine`` holds the flagged rows for review. Both are
-    replaced in full. Returns the member table as written.
+    ``<out>/members_quarantine`` holds the flagged rows for review. Returns the member
+    table as written. Each run without ``out_dir`` gets a new folder, so earlier results stay readable.
     """
-    out = out_dir or os.path.join(output_root(spark), "ingest")
+    out = out_dir or os.path.join(output_root(spark), f"ingest-{uuid.uuid4().hex}")
     rows = validated_members(read_table(spark, base_dir, "members"), config.local_offset_hours)
     table = write_replace(rows, os.path.join(out, "members"))
     write_replace(table.filter(F.col("bad_deletion")), os.path.join(out, "members_quarantine"))

@@ -204,14 +204,14 @@ def messaging_cost_facts(t: Tables, since: dt.date = REPORT_START) -> DataFrame:
         *[F.sum(F.when(_flag(cond), F.col("cost"))).alias(f"cost_{k}") for k, cond in rules.items()])
 
 
-def usage_facts(t: Tables) -> DataFrame:
+def usage_facts(t: Tables, since: dt.date = REPORT_START) -> DataFrame:
     """Back-office actions per tenant, day and node in one pass over the audit log."""
     off = t.config.local_offset_hours
     roles = F.lower("operator_roles")
     a = t.operator_audit().filter(
         ~F.lower("operation").contains("delete")
         & F.greatest(*[roles.contains(r) for r in STAFF_ROLES])
-        & since_local_day("created_at", REPORT_START, off)
+        & since_local_day("created_at", since, off)
     ).select("tenant_key", local_date("created_at", off).alias("dt"), "entity", "entity_id")
     # Mailing and promo-code actions look up their entity; for other rows the
     # reference is NULL and the lookup passes them through (one scan of the log).
@@ -316,7 +316,7 @@ def module_economics_daily(spark: SparkSession, base_dir: str, config: ReportCon
     # The day-keyed joins share one partitioning; the tenant-keyed join comes last so
     # its partitioning (when not broadcast) also serves the running-total window.
     days = (
-        led.join(usage_facts(t), ["tenant_key", "dt"], "left")
+        led.join(usage_facts(t, since), ["tenant_key", "dt"], "left")
         .join(purchase_facts(t, since), ["tenant_key", "dt"], "left")
         .join(messaging_cost_facts(t, since), ["tenant_key", "dt"], "left")
         .join(static_activation(t), "tenant_key", "left")

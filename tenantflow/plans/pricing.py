@@ -13,28 +13,30 @@ from tenantflow.plans.members import build_member_stock
 from tenantflow.sources import Tables
 
 
-def build_price_versions(t: Tables) -> DataFrame:
+def price_versions(log: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Valid price-list versions with their bands and validity ``[valid_from, valid_to)``.
 
     A list takes effect the local day after it was created and holds until the
     next valid list takes effect; null or empty lists are ignored.
     """
-    def build() -> DataFrame:
-        cfg = t.config
-        parsed = t.price_log().select(
-            "tenant_key", "created_at",
-            F.from_json("price_per_client", TIER_SCHEMA).alias("tiers"),
-        ).filter(F.col("tiers").isNotNull() & (F.size("tiers") > 0))
-        parsed = parsed.withColumn("bands", tier_bands(F.col("tiers"), cfg.top_band_limit)).withColumn(
-            "valid_from", F.date_add(local_date("created_at", cfg.local_offset_hours), 1))
-        w = Window.partitionBy("tenant_key").orderBy("created_at")
-        return parsed.withColumn("valid_to", F.lead("valid_from").over(w)).drop("tiers")
-    return t.memo("price_versions", build)
+    parsed = log.select(
+        "tenant_key", "created_at",
+        F.from_json("price_per_client", TIER_SCHEMA).alias("tiers"),
+    ).filter(F.col("tiers").isNotNull() & (F.size("tiers") > 0))
+    parsed = parsed.withColumn("bands", tier_bands(F.col("tiers"), cfg.top_band_limit)).withColumn(
+        "valid_from", F.date_add(local_date("created_at", cfg.local_offset_hours), 1))
+    w = Window.partitionBy("tenant_key").orderBy("created_at")
+    return parsed.withColumn("valid_to", F.lead("valid_from").over(w)).drop("tiers")
+
+
+def build_price_versions(t: Tables) -> DataFrame:
+    """Price-list versions of the reported tenants."""
+    return t.memo("price_versions", lambda: price_versions(t.price_log(), t.config))
 
 
 def price_list_bands(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    """Every valid price-list version flattened into contiguous member-count bands."""
-    v = build_price_versions(Tables(spark, base_dir, config))
+    """Every valid price-list version, of test tenants too, flattened into contiguous member-count bands."""
+    v = price_versions(Tables(spark, base_dir, config).raw("tenant_price_log").distinct(), config)
     return v.select("tenant_key", "created_at", "valid_from", "valid_to", F.inline("bands"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from typing import Callable
 
 from pyspark.sql import SparkSession
@@ -36,8 +37,9 @@ def checkpoint_dir(spark: SparkSession, fallback: str | Callable[[], str] | None
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(current)
         return current
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
+    # Executors on other machines would not see a local folder.
+    if fallback is None or not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if callable(fallback):
         fallback = fallback()
     os.makedirs(fallback, exist_ok=True)

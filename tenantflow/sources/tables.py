@@ -78,6 +78,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ]), True)),
         ("loaded_at", TS),
     ),
+    "gift_cards": _schema(
+        ("gift_card_id", T.LongType()), ("tenant_key", T.StringType()), ("name", T.StringType()),
+        ("created_at", TS), ("is_deleted", T.BooleanType()),
+    ),
+    "gift_card_uses": _schema(
+        ("tenant_key", T.StringType()), ("gift_card_id", T.LongType()), ("purchase_id", T.LongType()),
+    ),
     "mailings": _schema(
         ("mailing_id", T.LongType()), ("tenant_key", T.StringType()), ("name", T.StringType()),
         ("type", T.IntegerType()), ("trigger_type", T.IntegerType()), ("created_at", TS),
@@ -230,10 +237,14 @@ class Tables:
         return self.memo("promo_codes", lambda: self._reported(self.raw("promo_codes")))
 
     def purchases(self) -> DataFrame:
-        """Purchases of reported tenants, once per ``purchase_id``."""
+        """Purchases of reported tenants, once per ``purchase_id``.
+
+        Copies differ in ``loaded_at`` alone. With ``created_at`` among the keys, a report's
+        bounds on it reach the scan instead of waiting until copies are removed.
+        """
         return self.memo(
             "purchases",
-            lambda: self._reported(self.raw("purchases").dropDuplicates(["purchase_id"]).drop("loaded_at")),
+            lambda: self._reported(self.raw("purchases").dropDuplicates(["purchase_id", "created_at"]).drop("loaded_at")),
         )
 
     def mailings(self) -> DataFrame:
