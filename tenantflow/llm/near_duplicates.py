@@ -100,9 +100,9 @@ def overlaps(columns: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     out += out.T
     c, r = columns[~rare], rows[~rare]
     _, c = np.unique(c, return_inverse=True)
-    for a in range(0, int(c.max()) + 1 if len(c) else 0, 4096):
-        low, high = np.searchsorted(c, (a, a + 4096))
-        held = np.zeros((n, min(4096, int(c.max()) + 1 - a)), np.float32)
+    for a in range(0, int(c.max()) + 1 if len(c) else 0, 1024):
+        low, high = np.searchsorted(c, (a, a + 1024))
+        held = np.zeros((n, min(1024, int(c.max()) + 1 - a)), np.float32)
         held[r[low:high], c[low:high] - a] = 1
         out += held @ held.T
     return out
@@ -115,17 +115,25 @@ def _links(threshold: float):
         size = np.diff(lists.offsets.to_numpy())
         n = len(doc)
         common = overlaps(lists.flatten().to_numpy(), np.repeat(np.arange(n), size), n)
-        linked = common >= threshold * (size[:, None] + size - common) - 1e-6
+        linked, links = np.zeros((n, n), bool), np.zeros(n, np.int64)
+        parts = [slice(a, a + 128) for a in range(0, n, 128)]
+        for p in parts:
+            linked[p] = common[p] >= threshold * (size[p, None] + size - common[p]) - 1e-6
+            if table.column("cross")[0].as_py():  # pairs within a block belong to another task
+                linked[p] &= block[p, None] != block
         np.fill_diagonal(linked, False)
-        if table.column("cross")[0].as_py():  # pairs within a block belong to another task
-            linked &= block[:, None] != block
+        del common
         label = doc.copy()
         while True:
-            new = np.minimum(label, np.where(linked, label, np.iinfo(np.int64).max).min(1))
+            new = label.copy()
+            for p in parts:
+                new[p] = np.minimum(label[p], np.where(linked[p], label, np.iinfo(np.int64).max).min(1))
             if (new == label).all():
                 break
             label = new
-        return pa.table({"doc": doc, "root": label, "links": (linked @ copies.astype(np.float64)).astype(np.int64)})
+        for p in parts:
+            links[p] = np.where(linked[p], copies, 0).sum(1)
+        return pa.table({"doc": doc, "root": label, "links": links})
     return run
 
 

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantflow.llm.common import unwrapped, wrapped
+from tenantflow.llm.common import stored, unwrapped, wrapped
 
 #: Public suffixes of more than one label; every other suffix is the last label.
 LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "net.au", "co.jp", "co.nz", "com.br", "co.in", "co.za")
@@ -62,6 +62,7 @@ def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     """
     hosts = outcomes.groupBy("host").agg(
         F.sum(F.col("good").cast("long")).alias("k"), F.count("good").alias("n")).fillna(0, ["k"])
+    hosts = stored(hosts)  # the steps below read it several times
     label = F.element_at(F.split("host", r"\."), -1)
     last_two = F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1)
     hosts = hosts.withColumn("suffix", F.when(last_two.isin(*LONG_SUFFIXES), last_two).otherwise(label))
