@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tenantflow.config import (DEFAULT, DEFAULT_REFERRAL_RULES, DEFAULT_SALES_RULES, TELEMARKETING_PAID_FROM,
                                ReferralRule, ReportConfig, SalesBonusRule)
 from tenantflow.functions import month_start
-from tenantflow.operators.windows import ordered
-from tenantflow.plans.launches import build_launches, build_pilot_dates
+from tenantflow.operators.windows import ordered, running
+from tenantflow.plans.launches import build_launches, build_pilot_dates, build_time_to_launch
 from tenantflow.plans.ledger import build_ledger, build_settings_daily
 from tenantflow.plans.lifetime import build_lifetime_value
 from tenantflow.plans.pricing import build_legacy_prices
@@ -108,40 +108,38 @@ def sales_commissions_daily(spark: SparkSession, base_dir: str, config: ReportCo
 def build_sales_report(t: Tables) -> DataFrame:
     def build() -> DataFrame:
         key = ["tenant_key", "dt"]
-        led = build_ledger(t).select(*key, "status", "fee", "sales_manager")
-        starts = build_launches(t).select(*key, "is_start", "fee_start")
-        prices = build_legacy_prices(t).select(*key, "fee_value", "fee_value_forecast")
-        df = led.join(starts, key).join(prices, key, "left")
-        w = ordered(["tenant_key"], ["dt"])
-        run = w.rowsBetween(Window.unboundedPreceding, 0)
-        df = df.withColumn("contract_flag", (F.row_number().over(w) == 1).cast("int"))
-        latest_forecast = F.last("fee_value_forecast", ignorenulls=True).over(
-            Window.partitionBy("tenant_key").orderBy("dt").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        latest_price = F.last("fee_value", ignorenulls=True).over(
-            Window.partitionBy("tenant_key").orderBy("dt").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        prev_fee = F.lag("fee").over(w)
-        loss = (F.col("fee") == 0) & (prev_fee > 0) & F.col("status").isin(2, 3, 4)
-        df = df.withColumn("loss_flag", loss.cast("int"))
+        df = (build_ledger(t).select(*key, "status", "fee", "sales_manager")
+              .join(build_launches(t).select(*key, "episode", "is_start", "fee_start"), key)
+              .join(build_legacy_prices(t).select(*key, "fee_value", "fee_value_forecast"), key, "left")
+              .join(build_lifetime_value(t).select(*key, "lt_on_date", "ltv_on_date"), key, "left")
+              .join(build_time_to_launch(t).select(*key, F.col("v_start_days").alias("onboarding_days")), key, "left")
+              .join(_lead_types(t).select("tenant_key", "lead_type"), "tenant_key", "left"))
+        days = ordered(["tenant_key"], ["dt"])
+        episode = Window.partitionBy("tenant_key", "episode")
+        # A contract opens each episode; its fee is the episode's newest forecast, else its newest list price.
+        newest = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("dt"))).over(episode) for c in ("fee_value_forecast", "fee_value")]
+        df = df.withColumns({"contract": F.col("dt") == F.min("dt").over(episode), "price": F.coalesce(*newest),
+                             "fee_before": F.lag("fee").over(days)})
+        loss = F.coalesce((F.col("fee") == 0) & (F.col("fee_before") > 0) & F.col("status").isin(2, 3, 4), F.lit(False))
+        last_paid = F.last(F.when(F.col("fee") > 0, F.col("fee")), ignorenulls=True).over(running(["tenant_key"], ["dt"]))
         return df.select(
-            *key, "status", "sales_manager", "fee", "contract_flag",
-            F.when(F.col("contract_flag") == 1, F.coalesce(latest_forecast, latest_price)).cast("bigint").alias("contract_fee"),
-            F.col("is_start").cast("int").alias("launch_flag"),
-            F.when(F.col("is_start"), F.col("fee_start")).cast("bigint").alias("launch_fee"),
-            "loss_flag", F.when(loss, prev_fee).cast("bigint").alias("loss_fee"),
-            F.last(F.when(F.col("fee") > 0, F.col("fee")), ignorenulls=True).over(run).cast("bigint").alias("last_paid_fee"))
+            *key, "status", "sales_manager", "lead_type", "fee",
+            F.col("contract").cast("int").alias("contract_flag"), F.when(F.col("contract"), F.col("price")).cast("bigint").alias("contract_fee"),
+            F.col("is_start").cast("int").alias("launch_flag"), F.when(F.col("is_start"), F.col("fee_start")).cast("bigint").alias("launch_fee"),
+            loss.cast("int").alias("loss_flag"), F.when(loss, F.col("fee_before")).cast("bigint").alias("loss_fee"),
+            last_paid.cast("bigint").alias("last_paid_fee"), "onboarding_days", "lt_on_date", "ltv_on_date")
     return t.memo("sales_report", build)
 
 
 def sales_manager_report(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    """Contract, launch and loss flags with their fees per tenant and day."""
+    """Contract, launch and loss flags with their fees per tenant and day, one contract per launch episode."""
     return build_sales_report(Tables(spark, base_dir, config))
 
 
 def sales_cohort(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Per tenant: first contract, first launch, first loss and lifetime totals."""
     t = Tables(spark, base_dir, config)
-    r = build_sales_report(t).join(build_lifetime_value(t).select("tenant_key", "dt", "ltv_on_date", "lt_on_date"),
-                                   ["tenant_key", "dt"])
+    r = build_sales_report(t)
     dt = F.col("dt")
     return r.groupBy("tenant_key").agg(
         F.min(F.when(F.col("contract_flag") == 1, dt)).alias("contract_day"),

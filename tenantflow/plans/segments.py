@@ -49,12 +49,17 @@ def _software_name(sw):
     return F.when(F.lower(sw).isin("1c", "1с"), F.lit("1C")).otherwise(sw)
 
 
+def software_labels(extra_fields):
+    """The point-of-sale software named in a tenant's extra fields."""
+    return F.transform(_labels(extra_fields, "posSoftware"), _software_name)
+
+
 def tenant_labels(t: Tables) -> DataFrame:
     """Per tenant: name, industry and software label arrays, and the segment label."""
     ten = t.tenants().select(
         "tenant_key", "name", "default_country",
         _labels(F.col("extra_fields"), "industry").alias("industries"),
-        F.transform(_labels(F.col("extra_fields"), "posSoftware"), _software_name).alias("software"))
+        software_labels(F.col("extra_fields")).alias("software"))
     seg = build_tenant_segments(t).select("tenant_key", "revenue_segment", "ticket_segment")
     web_only = (F.size("software") > 0) & F.forall("software", lambda x: F.lower(x) == WEBSITE)
     segment = (F.when(web_only, F.lit("website only"))
