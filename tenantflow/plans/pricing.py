@@ -40,6 +40,11 @@ def price_list_bands(spark: SparkSession, base_dir: str, config: ReportConfig =
     return v.select("tenant_key", "created_at", "valid_from", "valid_to", F.inline("bands"))
 
 
+def expected_members():
+    """The member count a tenant was expected to reach when it signed, from its extra fields."""
+    return F.expr("try_cast(get_json_object(extra_fields, '$.expectedClientsCount') AS BIGINT)")
+
+
 def build_legacy_prices(t: Tables) -> DataFrame:
     def build() -> DataFrame:
         cfg = t.config
@@ -50,9 +55,7 @@ def build_legacy_prices(t: Tables) -> DataFrame:
         covered = covered.select("tenant_key", "dt", "bands")
         with_list = stock.join(versions.select("tenant_key").distinct(), "tenant_key", "left_semi")
         without_list = stock.join(versions.select("tenant_key").distinct(), "tenant_key", "left_anti")
-        forecast = t.tenants().select(
-            "tenant_key",
-            F.expr("try_cast(get_json_object(extra_fields, '$.expectedClientsCount') AS BIGINT)").alias("forecast_members"))
+        forecast = t.tenants().select("tenant_key", expected_members().alias("forecast_members"))
         priced = with_list.join(covered, ["tenant_key", "dt"])
         priced = band_price(priced, "bands", F.col("members"), "m_").join(forecast, "tenant_key", "left")
         priced = band_price(priced, "bands", F.col("forecast_members"), "f_")

@@ -97,6 +97,18 @@ SCHEMAS: dict[str, T.StructType] = {
         ("created_at", TS), ("delivered", T.BooleanType()), ("opened_at", TS),
         ("unsubscribed", T.BooleanType()),
     ),
+    "tenant_tariffs": _schema(
+        ("tenant_key", T.StringType()), ("tariff_id", T.LongType()), ("tariff_name", T.StringType()),
+        ("valid_from", T.DateType()), ("valid_to", T.DateType()), ("created_at", TS),
+    ),
+    "tariff_components": _schema(
+        ("component_id", T.LongType()), ("tariff_id", T.LongType()), ("tenant_key", T.StringType()),
+        ("module", T.StringType()), ("valid_from", T.DateType()), ("valid_to", T.DateType()), ("created_at", TS),
+        ("prices", T.ArrayType(_schema(
+            ("price_id", T.LongType()), ("created_at", TS), ("members_from", T.LongType()), ("members_to", T.LongType()),
+            ("price", MONEY), ("price_per_member", MONEY), ("discount_amount", MONEY), ("discount_type", T.IntegerType()),
+        ))),
+    ),
     "operator_audit": _schema(
         ("tenant_key", T.StringType()), ("operator_id", T.LongType()), ("operator_roles", T.StringType()),
         ("created_at", TS), ("operation", T.StringType()), ("entity", T.StringType()),
@@ -217,6 +229,9 @@ class Tables:
     def price_log(self) -> DataFrame:
         return self.memo("price_log", lambda: self._reported(self.raw("tenant_price_log").distinct()))
 
+    def tenant_tariffs(self) -> DataFrame:
+        return self.memo("tenant_tariffs", lambda: self._reported(self.raw("tenant_tariffs").distinct()))
+
     # -- billing ---------------------------------------------------------------
     def charges(self) -> DataFrame:
         """Charges of reported tenants, re-delivered copies once."""
