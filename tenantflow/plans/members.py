@@ -7,6 +7,7 @@ aggregation; only those flows meet the ledger.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantflow.config import DEFAULT, ReportConfig
-from tenantflow.functions import local_date
+from tenantflow.functions import local_date, since_local_day
 from tenantflow.operators.stock import stock_from_flows
 from tenantflow.plans.ledger import build_ledger
 from tenantflow.sinks import output_root, write_replace
@@ -99,9 +100,9 @@ def member_growth_run_rate(spark: SparkSession, base_dir: str, config: ReportCon
                            days: int = 180) -> DataFrame:
     """30 x the mean daily number of new members over the trailing ``days`` days."""
     t = Tables(spark, base_dir, config)
-    lo = F.date_sub(F.lit(config.as_of), days)
-    d = local_date("created_at", config.local_offset_hours)
-    new = t.members().filter((d >= lo) & (d < F.lit(config.as_of))).groupBy("tenant_key").agg(
+    first, off = config.as_of - dt.timedelta(days=days), config.local_offset_hours
+    recent = since_local_day("created_at", first, off) & ~since_local_day("created_at", config.as_of, off)
+    new = t.members().filter(recent).groupBy("tenant_key").agg(
         F.count("*").alias("new_members"))
     out = t.tenant_keys().join(new, "tenant_key", "left").withColumn(
         "new_members", F.coalesce("new_members", F.lit(0)).cast("bigint"))

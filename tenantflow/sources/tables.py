@@ -182,8 +182,10 @@ class Tables:
             root = checkpoint_dir(self.spark, fallback=lambda: tempfile.mkdtemp(prefix="tenantflow-checkpoints-"))
             if self.config.hub_buckets:
                 table = f"tenantflow_hub_{name}_{uuid.uuid4().hex}"
-                (build().write.option("path", os.path.join(root, "hubs", table))
-                 .bucketBy(self.config.hub_buckets, "tenant_key").sortBy("tenant_key", "dt").saveAsTable(table))
+                df = build()
+                order = [c for c in ("tenant_key", "dt") if c in df.columns]
+                (df.write.option("path", os.path.join(root, "hubs", table))
+                 .bucketBy(self.config.hub_buckets, "tenant_key").sortBy(*order).saveAsTable(table))
                 return self.spark.table(table)
             df = build().persist(StorageLevel.MEMORY_AND_DISK)
             # The eager checkpoint runs one job and writes the files from the persisted
@@ -262,6 +264,11 @@ class Tables:
             lambda: self._reported(self.raw("purchases").dropDuplicates(["purchase_id", "created_at"]).drop("loaded_at")),
         )
 
+    def latest_purchases(self, *columns: str) -> DataFrame:
+        """``purchase_id`` and ``columns`` of reported tenants' purchases, as last delivered."""
+        last = self.raw("purchases").groupBy("purchase_id").agg(F.max_by(F.struct(*columns), "loaded_at").alias("last"))
+        return self._reported(last.select("purchase_id", *[F.col(f"last.{c}") for c in columns]))
+
     def mailings(self) -> DataFrame:
         return self.memo("mailings", lambda: self._reported(self.raw("mailings")))
 
