@@ -62,6 +62,12 @@ def test_silent_days_show_in_account_health(spark, story):
     assert (last.status, last.orders, last.members, last.paid_days) == (1, 0, 5, 54 + 22 + 226)
 
 
+def test_growth_potential_lists_each_year(spark, story):
+    row = portfolio.growth_potential(spark, story).first()
+    assert [(y.year, y.members) for y in row.years] == [(2024, 5)]
+    assert row.years[0].fee_trend == row.fee_trend_year > 0
+
+
 def test_causes_add_up_to_every_fee_change(spark, sf001):
     t = Tables(spark, sf001)
     explained = bridge.build_bridge(t).groupBy("tenant_key", "dt").agg(F.sum("fee_delta").alias("explained"))
