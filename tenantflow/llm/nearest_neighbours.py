@@ -3,8 +3,9 @@
 A bounded sample is split into equally full cells, whose centres name the posting lists. Each
 vector joins its nearest list and also further ones that are almost as near, so that neighbours
 across a border still share a list. The centres are linked to a graph, which tasks search in
-memory. A query reads the lists whose centre is within a distance ratio of the nearest one.
-Distances to the vectors in those lists are exact.
+memory. How many of the nearest lists a query reads is measured, not fixed: a bounded sample of the
+queries is compared with the whole table, and the number grows until the lists hold the wanted
+share of the true neighbours. Distances to the vectors in those lists are exact.
 
 Vectors that are null, zero, hold null or non-finite components, or differ in length from
 most others take no part. Lists of any length are dealt out in blocks, each with its own
@@ -31,9 +32,9 @@ class IndexParams:
     max_lists: int = 2_048      # bounds the graph that every task holds
     replicas: int = 4           # lists a vector can be in
     replica_ratio: float = 1.05
-    probes: int = 48            # lists a query can read
-    probe_ratio: float = 1.25
-    min_probes: int = 4
+    min_probes: int = 48        # lists a query reads at least
+    recall: float = 0.95        # share of the true neighbours that the lists read must hold
+    trial: int = 256            # queries on which that share is measured
     block: int = 4_096          # vectors per task and list
 
 
@@ -56,6 +57,10 @@ class CentreGraph:
         k, rows = len(self.centres), np.arange(len(x))[:, None]
         n, width = min(n, k), min(k, max(2 * n, 16))
         found = np.full((len(x), k), np.inf, np.float32)
+        if width * self.links.shape[1] >= k:  # the walk would see most centres anyway
+            for i, centre in enumerate(self.centres):
+                found[:, i] = ((x - centre) ** 2).sum(1)
+            return self._nearest(found, n)
         start = np.linspace(0, k - 1, min(k, 32)).astype(int)
         found[:, start] = _squares(x, self.centres[start])
         open_ = np.isfinite(found)
@@ -74,6 +79,10 @@ class CentreGraph:
             row, node = row[new], node[new]
             found[row, node] = ((x[row] - self.centres[node]) ** 2).sum(1)
             open_[row, node] = True
+        return self._nearest(found, n)
+
+    @staticmethod
+    def _nearest(found: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(found, axis=1, kind="stable")[:, :n]
         return order, np.sqrt(np.take_along_axis(found, order, 1))
 
@@ -88,7 +97,7 @@ def balanced_centres(x: np.ndarray, lists: int) -> np.ndarray:
     while cells:
         cell = cells.pop()
         if len(cell) <= max(1, len(x) / lists * 1.5):
-            done.append(x[cell].mean(0))
+            done.append(x[cell].mean(0, dtype=np.float64))
             continue
         pair = x[rng.choice(cell, 2, replace=False)].astype(np.float64)
         for _ in range(6):
@@ -99,7 +108,7 @@ def balanced_centres(x: np.ndarray, lists: int) -> np.ndarray:
             pair = np.stack([x[cell][~half].mean(0), x[cell][half].mean(0)])
         order = np.argsort(x[cell] @ (pair[1] - pair[0]), kind="stable")
         cells += [cell[order[:len(cell) // 2]], cell[order[len(cell) // 2:]]]
-    return np.array(done, np.float32)
+    return np.unique(np.array(done, np.float32), axis=0)  # a very common vector fills several cells
 
 
 def _matrix(column, width: int) -> np.ndarray:
@@ -118,6 +127,46 @@ def usable_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     return fine.where(F.size("v") == width), width
 
 
+def lists_to_read(postings: DataFrame, queries: DataFrame, graph: CentreGraph, k: int, params: IndexParams) -> int:
+    """The number of nearest lists that hold ``params.recall`` of the true neighbours of a sample of the queries."""
+    if params.min_probes >= len(graph.centres):
+        return len(graph.centres)
+    asked = queries.select("id", "v").orderBy(F.xxhash64("id", F.lit(7)), "id").limit(params.trial).collect()
+    if not asked:
+        return params.min_probes
+    ids, q = np.array([r.id for r in asked]), np.array([r.v for r in asked], np.float32)
+    most = k * params.replicas  # a vector has a row in each of its lists
+
+    def scan(batches):
+        score, vec, lists = np.zeros((len(q), 0)), np.zeros((len(q), 0), np.int64), np.zeros((len(q), 0), np.int32)
+        for batch in batches:
+            own = batch.column(1).to_numpy()
+            new = _squares(q.astype(np.float64), _matrix(batch.column(2), q.shape[1]).astype(np.float64))
+            new[ids[:, None] == own] = np.inf
+            score = np.concatenate([score, new], 1)
+            vec = np.concatenate([vec, np.broadcast_to(own, new.shape)], 1)
+            lists = np.concatenate([lists, np.broadcast_to(batch.column(0).to_numpy(), new.shape)], 1)
+            if score.shape[1] > most:
+                best = np.argpartition(score, most - 1, axis=1)[:, :most]
+                score, vec, lists = (np.take_along_axis(a, best, 1) for a in (score, vec, lists))
+        row, at = np.nonzero(np.isfinite(score))
+        yield pa.record_batch({"query": pa.array(row, pa.int32()), "id": pa.array(vec[row, at]), "list": pa.array(lists[row, at], pa.int32()),
+                               "score": pa.array(score[row, at])})
+
+    near = (postings.select("list", "id", "v").mapInArrow(scan, "query int, id long, list int, score double")
+            .groupBy("query", "id").agg(F.min("score").alias("score"), F.collect_set("list").alias("lists")))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy("score", "id"))
+    true = near.withColumn("rank", rank).where(F.col("rank") <= k).select("query", "lists").collect()
+    probes = params.min_probes
+    while probes < len(graph.centres):
+        read = np.zeros((len(q), len(graph.centres)), bool)
+        np.put_along_axis(read, graph.search(q, probes)[0], True, 1)
+        if sum(read[r.query, r.lists].any() for r in true) >= params.recall * len(true):
+            break
+        probes += probes // 4 + 1
+    return min(probes, len(graph.centres))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, params: IndexParams = IndexParams()) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest vectors found for each query but itself.
 
@@ -152,7 +201,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, para
     blocks = postings.groupBy("list").agg(F.ceil(F.count("*") / params.block).cast("int").alias("blocks"))
     dealt = postings.join(blocks, "list").select(
         "list", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.lit(False).alias("asks"), "id", "v")
-    asked = queries.select("id", "v").mapInArrow(lists_of(params.probes, params.probe_ratio, params.min_probes), schema)
+    probes = lists_to_read(postings, queries, graph, k, params)
+    asked = queries.select("id", "v").mapInArrow(lists_of(probes, 1.0, probes), schema)
     asked = asked.join(blocks, "list").select(
         "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks"), "id", "v")
 

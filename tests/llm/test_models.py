@@ -84,6 +84,18 @@ def test_nearest_neighbours_recall_and_ties(spark):
     assert nn.nearest_neighbours(vectors.where("id < 3"), vectors.where("id = 0")).count() == 2
 
 
+def test_recall_holds_where_few_lists_are_a_small_share(spark):
+    x = np.random.default_rng(6).normal(size=(12_000, 24)).astype(np.float32)
+    vectors, _ = nn.usable_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>"))
+    found = nn.nearest_neighbours(vectors, vectors.where("id % 60 = 0"), params=nn.IndexParams(list_size=12)).collect()
+    hits = 0
+    for q in range(0, 12_000, 60):
+        d = ((x.astype(float) - x[q]) ** 2).sum(1)
+        d[q] = np.inf
+        hits += len(set(np.argsort(d)[:10].tolist()) & {r.vec_id for r in found if r.query_id == q})
+    assert hits >= 0.9 * 2000
+
+
 def test_subwords_decode_to_the_same_text(make_docs):
     texts = [t for _, t in ODD] + ["▁ literal  blank\n\n ", "a" * 3000, "日本語 text", "ab" * 100 + " c"]
     encoded = subword_codec.encode(make_docs(list(enumerate(texts))), PIECES)
