@@ -5,9 +5,10 @@ merged by Spark's aggregation. Only lines whose estimate is too close to the thr
 decide get an exact distinct count. A boilerplate line stays in the document with the
 smallest id that holds it and goes from all others, so no text leaves the corpus.
 
-Null texts stay null. A null site counts as one site of its own. Lines of fewer than
-``min_words`` words are never boilerplate. Rows that share a doc_id count as one document,
-and rows without a doc_id keep a line only if no document with an id holds it.
+Null texts stay null. A null site counts as one site of its own. The number of sites alone
+decides, however short a line is; only lines without any word always stay. Rows that share a
+doc_id count as one document, and rows without a doc_id keep a line only if no document with an
+id holds it.
 """
 
 from __future__ import annotations
@@ -23,12 +24,11 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, r"\s+", " "))))
 
 
-def boilerplate_lines(docs: DataFrame, site_col: str = "source", min_sites: int = 10, min_words: int = 4,
-                      lg_k: int = 10) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, site_col: str = "source", min_sites: int = 10, lg_k: int = 10) -> DataFrame:
     """Lines held by at least ``min_sites`` distinct sites: ``line`` (hash), ``sites``, ``keeper`` (doc_id)."""
     lines = (docs.select("doc_id", F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site"),
                          F.explode(F.split("text", "\n")).alias("line"))
-             .where(F.size(F.split(F.trim("line"), r"\s+")) >= min_words)
+             .where(F.col("line").rlike(r"\S"))
              .select("doc_id", "site", _line_hash(F.col("line")).alias("line")))
     error = 4 * 1.04 / 2 ** (lg_k / 2)
     low, high = int(min_sites * (1 - error)) - 1, int(min_sites * (1 + error)) + 1
@@ -42,9 +42,9 @@ def boilerplate_lines(docs: DataFrame, site_col: str = "source", min_sites: int
     return spread.where(~near).unionByName(exact).where(F.col("sites") >= min_sites)
 
 
-def remove_boilerplate(docs: DataFrame, site_col: str = "source", min_sites: int = 10, min_words: int = 4) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, site_col: str = "source", min_sites: int = 10) -> DataFrame:
     """Take boilerplate lines out of ``text`` and add ``n_removed_lines``; every row stays."""
-    found = stored(boilerplate_lines(docs, site_col, min_sites, min_words))
+    found = stored(boilerplate_lines(docs, site_col, min_sites))
     lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).select(
         "doc_id", _line_hash(F.col("line")).alias("line"))
     gone = (lines.join(found, "line").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))

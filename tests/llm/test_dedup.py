@@ -13,12 +13,12 @@ def texts(df):
 
 
 def test_boilerplate_stays_in_its_first_document(make_docs):
-    rows = [(i, f"{words(i * 100, 12)}\n{NOTE.upper() if i % 2 else NOTE}\nok", f"site{i}") for i in range(15)]
+    rows = [(i, f"{words(i * 100, 12)}\n{NOTE.upper() if i % 2 else NOTE}\n \nok", f"site{i}") for i in range(15)]
     rows += [(100 + i, f"{words(9000, 12)}\n{words(9100 + 20 * i, 9)}", f"site{i % 3}") for i in range(30)]
     got = texts(line_dedup.remove_boilerplate(make_docs(rows)))
     for i, text, _ in rows:
         lines = text.split("\n")
-        assert got[i] == ("\n".join([lines[0], lines[2]]) if 0 < i < 100 else text)
+        assert got[i] == ("\n".join([lines[0], " "]) if 0 < i < 100 else text)
 
 
 def test_lines_near_the_threshold_are_counted_exactly(make_docs):
