@@ -50,6 +50,21 @@ def test_repeated_passages(make_docs):
     assert "".join(rows[1][1][s.start:s.end] for s in out[2].removed_spans) == shared + "\n"
 
 
+def test_repeated_lines_go_whatever_follows(make_docs):
+    line, short = "Dear all. " + words(700, 12) + ".", "Tel one\nFax two\n\nRoom b\nleft"
+    rows = [(1, f"{line}\nOne end.\n{words(0, 9)}\n{short}\n{words(20, 9)}"), (2, f"{words(40, 9)}\n{line}\nAnother.\n{short}\nNew"),
+            (3, f"{short}\n{words(60, 9)}"), (4, "so it goes\n" * 5)]
+    out = {r.doc_id: r for r in substring_dedup.remove_repeats(make_docs(rows)).collect()}
+    assert out[1].text == rows[0][1]
+    assert out[2].text == f"{words(40, 9)}\nAnother.\nNew"
+    assert out[3].text == words(60, 9)
+    assert out[4].text.startswith("so it goes\n")
+    for i, text in rows:
+        spans = out[i].removed_spans
+        assert all(a.end <= b.start for a, b in zip(spans, spans[1:]))
+        assert len(text) - sum(s.end - s.start for s in spans) == len(out[i].text)
+
+
 def brute_repeats(rows):
     first, out = {}, {}
     for i, text in sorted(rows):
