@@ -1,4 +1,4 @@
-"""Encode texts with a SentencePiece vocabulary by Viterbi search, and decode them again.
+"""Encode texts with a SentencePiece vocabulary by a streaming search, and decode them again.
 
 The search never needs a whole text. Where no piece spans two neighbouring characters,
 all surviving paths meet, so the ids up to there are final; texts are cut at these places, and
@@ -6,8 +6,9 @@ equal parts of a batch are searched once. Within a part without such a place onl
 as long as the longest piece is retained, and ids are committed as soon as the backpointers
 of all surviving paths lead to one boundary.
 
-A vocabulary trained by merging has ranks instead of probabilities; a piece of rank r then
-costs log(r + 10). Characters outside the vocabulary become byte pieces, so decoding returns
+Pieces with probabilities are chosen by Viterbi search. A vocabulary trained by merging has ranks
+instead. Then the search steps from one piece to the next only if merging would leave the two apart;
+just one path does so, and its ids are those of merging the whole text. Characters outside the vocabulary become byte pieces, so decoding returns
 the exact text. Null and empty texts have no ids. Repeated rows are encoded each on its own.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantflow.llm.common import small_batches
-from tenantflow.llm.text_arrays import prefix_hash, span_hash
+from tenantflow.llm.text_arrays import mix, prefix_hash, span_hash
 
 BLANK = 0x2581          # what the vocabulary writes for a space
 LITERAL_BLANK = 0x110000  # that very character in a text; never part of a piece
@@ -30,6 +31,34 @@ MAX_CHARS = 2_000_000
 MATRIX = 48             # longer parts are searched one by one
 
 
+@dataclass
+class Merges:
+    """How merging builds each piece, by id; the last entry stands for characters outside the vocabulary."""
+
+    time: np.ndarray    # even, smaller for pairs that are merged earlier; 0 for single characters
+    size: np.ndarray    # in characters
+    left: np.ndarray    # the two pieces merged last
+    right: np.ndarray
+
+    @staticmethod
+    def build(pieces: list[str], ranks: dict[str, int], ids: dict[str, int]) -> "Merges":
+        time, size, left, right = (np.full(len(pieces) + 1, v, np.int64) for v in (0, 1, -1, -1))
+        for piece, i in ids.items():
+            parts = list(piece)
+            while len(parts) > 1:
+                rank, at = min((ranks.get(a + b, len(pieces)), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
+                if rank == len(pieces):
+                    break
+                last = parts[at:at + 2]
+                parts[at:at + 2] = ["".join(last)]
+            size[i] = len(piece)
+            if len(parts) > 1:
+                time[i] = -1  # merging never builds it, so it is never a step
+            elif len(piece) > 1:
+                time[i], left[i], right[i] = 2 * ranks[piece] + 2, ids.get(last[0], -1), ids.get(last[1], -1)
+        return Merges(time, size, left, right)
+
+
 @dataclass
 class Vocabulary:
     """Pieces by hash, with their cost, and the pairs of characters that some piece holds together."""
@@ -41,6 +70,7 @@ class Vocabulary:
     costs: np.ndarray
     pairs: np.ndarray       # sorted
     longest: int
+    merges: Merges | None = None
 
     def __post_init__(self) -> None:
         # The first bits of a hash lead straight to its place; places shared by several pieces are searched.
@@ -49,6 +79,8 @@ class Vocabulary:
         self.place[slot] = np.arange(len(slot))
         self.crowded = np.zeros(1 << 22, bool)
         self.crowded[slot[1:][slot[1:] == slot[:-1]]] = True
+        # Pairs of pieces judged before, twice their key plus the verdict; a new pair takes the place of an old one.
+        self.judged = np.full(1 << 18, -1, np.int64)
 
     @staticmethod
     def load(model_file: str) -> "Vocabulary":
@@ -65,13 +97,19 @@ class Vocabulary:
             elif not (sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i)):
                 normal.append(i)
         ranked = np.all(scores[normal] == np.round(scores[normal]))
-        costs = np.log(10 - scores[normal]) if ranked else -scores[normal]
+        merges = None
+        if ranked:
+            order = np.argsort(-scores[normal], kind="stable")
+            ranks = {pieces[normal[k]]: r for r, k in enumerate(order.tolist())}
+            merges = Merges.build(pieces, ranks, {pieces[i]: i for i in normal})
+            normal = [i for i in normal if merges.time[i] >= 0]
+        costs = np.zeros(len(normal)) if ranked else -scores[normal]
         codes = [np.array([ord(c) for c in pieces[i]], np.uint32) for i in normal]
         hashes = np.array([span_hash(prefix_hash(c), np.zeros(1, int), np.array([len(c)]))[0] for c in codes], np.uint64)
         order = np.argsort(hashes)
         pairs = np.unique(np.concatenate([_pairs(c) for c in codes]))
         return Vocabulary(pieces, byte_ids, hashes[order], np.array(normal, np.int32)[order], costs[order], pairs,
-                          max(map(len, codes)))
+                          max(map(len, codes)), merges)
 
     def look_up(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and costs; -1 and infinity for what is no piece."""
@@ -83,6 +121,37 @@ class Vocabulary:
         hit = self.hashes[at] == h
         return np.where(hit, self.ids[at], -1), np.where(hit, self.costs[at], np.inf)
 
+    def stay_apart(self, prefix: np.ndarray, at: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Whether merging leaves the pieces ``before`` and ``after`` the places ``at`` apart."""
+        key = (before.astype(np.int64) + 1) * (len(self.pieces) + 1) + after + 1
+        place = (mix(key.view(np.uint64)) >> np.uint64(46)).astype(np.int64)
+        known = self.judged[place]
+        new = np.flatnonzero(known >> 1 != key)
+        known[new] = 2 * key[new] + self._judge(prefix, at[new], before[new], after[new])
+        self.judged[place[new]] = known[new]
+        return (known & 1).astype(bool)
+
+    def _judge(self, prefix: np.ndarray, at: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """``stay_apart`` for pairs not judged before.
+
+        Their merges are undone from the last to the first. At no time may the parts that touch
+        form a piece that would have been merged earlier than the step just undone.
+        """
+        m, apart = self.merges, np.ones(len(at), bool)
+        open_, limit = np.arange(len(at)), np.full(len(at), np.iinfo(np.int64).max)
+        while len(open_):
+            both, _ = self.look_up(span_hash(prefix, at - m.size[before], at + m.size[after]))
+            joined = (both >= 0) & (m.time[both] < limit)
+            apart[open_[joined]] = False
+            t, u = m.time[before], m.time[after]
+            go = np.flatnonzero(~joined & (np.maximum(t, u) > 0))
+            open_, at, before, after, t, u = (x[go] for x in (open_, at, before, after, t, u))
+            # Of equal pairs the left one is merged first.
+            first = t > u
+            limit = np.where(first, t, u + 1)
+            before, after = np.where(first, m.right[before], before), np.where(first, after, m.left[after])
+        return apart
+
 
 def _pairs(codes: np.ndarray) -> np.ndarray:
     return codes[:-1].astype(np.uint64) << np.uint64(32) | codes[1:].astype(np.uint64)
@@ -92,6 +161,22 @@ def _bytes_of(code: int) -> bytes:
     return chr(BLANK if code == LITERAL_BLANK else 32 if code == BLANK else code).encode("utf-8", "surrogatepass")
 
 
+def _merged_step(prefix: np.ndarray, starts: np.ndarray, end: int, voc: Vocabulary, back: np.ndarray, used: np.ndarray) -> None:
+    """Set the size and id of the only piece that merging can leave last in the first ``end`` characters of each part."""
+    left = np.arange(len(starts))
+    for size in range(min(voc.longest, end), 0, -1):
+        at = starts[left] + end - size
+        ids, _ = voc.look_up(span_hash(prefix, at, at + size))
+        fits = (ids >= 0) | (size == 1)
+        if size < end:
+            some = np.flatnonzero(fits)
+            fits[some] = voc.stay_apart(prefix, at[some], used[end - size][left[some]], ids[some])
+        back[end][left[fits]], used[end][left[fits]] = size, ids[fits]
+        left = left[~fits]
+        if not len(left):
+            break
+
+
 def _search_equal(codes: np.ndarray, prefix: np.ndarray, starts: np.ndarray, n: int,
                   voc: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Best ids of many parts of ``n`` characters each: all ids in a row, and their number per part."""
@@ -99,6 +184,9 @@ def _search_equal(codes: np.ndarray, prefix: np.ndarray, starts: np.ndarray, n:
     best, back, used = np.full((n + 1, m), np.inf), np.zeros((n + 1, m), np.int32), np.full((n + 1, m), -1, np.int32)
     best[0] = 0
     for end in range(1, n + 1):
+        if voc.merges:
+            _merged_step(prefix, starts, end, voc, back, used)
+            continue
         for size in range(1, min(voc.longest, end) + 1):
             ids, costs = voc.look_up(span_hash(prefix, starts + end - size, starts + end))
             if size == 1:
@@ -140,6 +228,10 @@ def search_stream(codes: np.ndarray, voc: Vocabulary) -> np.ndarray:
         ids, costs = voc.look_up(span_hash(prefix, starts, np.full(len(starts), end)))
         if ids[-1] < 0:
             costs[-1] = BYTE_COST
+        if voc.merges:
+            some = np.flatnonzero(np.isfinite(costs) & (starts > 0))
+            apart = voc.stay_apart(prefix, starts[some], np.array([nodes[s][2] for s in starts[some].tolist()], np.int64), ids[some])
+            costs[some[~apart]] = np.inf
         total = np.array([nodes[s][0] if s in nodes else np.inf for s in starts.tolist()]) + costs
         j = int(total.argmin())
         nodes[end] = (float(total[j]), int(starts[j]), int(ids[j]))

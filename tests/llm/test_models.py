@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tenantflow.llm import nearest_neighbours as nn
@@ -103,6 +104,16 @@ def test_subwords_decode_to_the_same_text(make_docs):
         assert r.text == (texts[r.doc_id] or "")
 
 
+def test_subword_ids_are_those_of_sentencepiece():
+    voc, known = subword_codec.Vocabulary.load(PIECES), SentencePieceProcessor(model_file=PIECES)
+    rng = random.Random(8)
+    texts = ["Abstraction of statistics, internationalisation.", "a" * 200, "  two  blanks\n\tand a tab", "日本語 é😀 ü", "x = {'a': [1, 22, 333]}"]
+    texts += ["".join(rng.choice(letters) for _ in range(rng.randint(1, 150))) for letters in ("station", "ab ", "etaoin shrdlu", "aA1._-") for _ in range(50)]
+    ids, ends = subword_codec.encode_texts(texts, voc)
+    for text, a, b in zip(texts, ends, ends[1:]):
+        assert ids[a:b].tolist() == known.encode(text), text
+
+
 def test_stream_finds_paths_as_good_as_the_whole_search():
     voc = subword_codec.Vocabulary.load(PIECES)
     cost = dict(zip(voc.ids.tolist(), voc.costs))
@@ -112,4 +123,5 @@ def test_stream_finds_paths_as_good_as_the_whole_search():
         codes = np.array([ord(c) for c in text], np.uint32)
         whole, _ = subword_codec._search_equal(codes, subword_codec.prefix_hash(codes), np.array([0]), len(codes), voc)
         stream = subword_codec.search_stream(codes, voc)
+        assert whole.tolist() == stream.tolist()
         assert abs(sum(cost[i] for i in whole) - sum(cost[i] for i in stream)) < 1e-6
