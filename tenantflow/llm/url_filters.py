@@ -5,6 +5,7 @@ so its share of good pages is shrunk towards that of its registered domain, the
 towards its public suffix, and the suffix's towards all pages. Each step is a beta-binomial
 prior whose strength is estimated from how much the units of that level really differ. A host is
 blocked only if even the upper bound of its posterior share stays below ``min_good``.
+Public suffixes follow the list of publicsuffix.org, of which the package holds a copy.
 
 Null urls, and urls without ``://``, have an empty host and path: no rule fits, and they share
 one reputation. Repeated rows count as often as they occur. Empty tables give empty results.
@@ -12,16 +13,44 @@ one reputation. Repeated rows count as often as they occur. Empty tables give em
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantflow.llm.common import stored, unwrapped, wrapped
 
-#: Public suffixes of more than one label; every other suffix is the last label.
-LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "net.au", "co.jp", "co.nz", "com.br", "co.in", "co.za")
+
+def suffix_rules(text: str | None = None) -> frozenset[str]:
+    """The rules in the text of a public suffix list, by default the packaged one; names also in their ASCII form."""
+    if text is None:
+        text = resources.files("tenantflow.llm").joinpath("public_suffix_list.dat").read_text("utf-8")
+    rules = {line.split()[0].lower() for line in text.splitlines() if line.strip() and not line.startswith("//")}
+    ascii_label = lambda x: x if x.isascii() else "xn--" + x.encode("punycode").decode()
+    return frozenset(rules | {r[:r.startswith("!")] + ".".join(map(ascii_label, r.removeprefix("!").split("."))) for r in rules})
+
+
+def suffix_and_domain(host: str | None, rules: Collection[str]) -> tuple[str, str]:
+    """Public suffix and registered domain of a host; an address is a domain of its own without a suffix."""
+    name = (host or "").rpartition("@")[2]
+    if name.startswith("["):
+        return "", name.partition("]")[0] + "]"
+    name = name.partition(":")[0].rstrip(".")
+    labels = name.split(".")
+    if labels[-1].isdigit():
+        return "", name
+    at = len(labels) - 1  # without a rule the last label is the suffix
+    for i in range(len(labels)):
+        rest, above = ".".join(labels[i:]), ".".join(labels[i + 1:])
+        if "!" + rest in rules:
+            at = i + 1
+            break
+        if rest in rules or above and "*." + above in rules:
+            at = i
+            break
+    return ".".join(labels[at:]), ".".join(labels[max(at - 1, 0):])
 
 
 @dataclass(frozen=True)
@@ -54,20 +83,18 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return found if found is not None else F.lit(None).cast("struct<pattern:string,allow:boolean>")
 
 
-def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
+def host_reputation(outcomes: DataFrame, z: float = 1.64, suffixes: Collection[str] | None = None) -> DataFrame:
     """Posterior share of good pages per host from rows of ``host`` and ``good`` (boolean).
 
     Returns ``host, n_pages, good_share, good_low, good_high``. Rows with a null ``good`` only
-    make the host known; such a host takes over what is known of its domain.
+    make the host known; such a host takes over what is known of its domain. ``suffixes`` comes
+    from ``suffix_rules``; without it the packaged list counts.
     """
     hosts = outcomes.groupBy("host").agg(
         F.sum(F.col("good").cast("long")).alias("k"), F.count("good").alias("n")).fillna(0, ["k"])
-    hosts = stored(hosts)  # the steps below read it several times
-    label = F.element_at(F.split("host", r"\."), -1)
-    last_two = F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1)
-    hosts = hosts.withColumn("suffix", F.when(last_two.isin(*LONG_SUFFIXES), last_two).otherwise(label))
-    before = F.expr("substring(host, 1, greatest(length(host) - length(suffix) - 1, 0))")
-    hosts = hosts.withColumn("domain", F.concat_ws(".", F.nullif(F.element_at(F.split(before, r"\."), -1), F.lit("")), "suffix"))
+    rules = suffix_rules() if suffixes is None else suffixes
+    place = F.udf(lambda host: suffix_and_domain(host, rules), "suffix string, domain string")
+    hosts = stored(hosts.withColumn("place", place("host")).select("host", "k", "n", "place.*"))  # the steps below read it several times
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("k").alias("k"), F.sum("n").alias("n"))
     suffixes = domains.groupBy("suffix").agg(F.sum("k").alias("k"), F.sum("n").alias("n"))
     total = suffixes.agg(F.sum("k").alias("k"), F.sum("n").alias("n")).first()
@@ -100,14 +127,15 @@ def _shrink(units: DataFrame) -> DataFrame:
 
 
 def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[UrlRule], url_col: str = "url",
-                min_good: float = 0.5) -> DataFrame:
+                min_good: float = 0.5, suffixes: Collection[str] | None = None) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and ``good_high`` to ``pages``.
 
-    ``outcomes`` has ``url`` and ``good``. Hosts without outcomes are allowed.
+    ``outcomes`` has ``url`` and ``good``. Hosts without outcomes are allowed. ``suffixes`` are the
+    rules of another public suffix list than the packaged one, read by ``suffix_rules``.
     """
     host, path = url_parts(F.coalesce(F.col(url_col), F.lit("")))
     seen = outcomes.select(url_parts(F.coalesce(F.col("url"), F.lit("")))[0].alias("host"), "good")
-    reputation = host_reputation(seen).select(F.col("host").alias("_host"), F.col("good_high").alias("_high"))
+    reputation = host_reputation(seen, suffixes=suffixes).select(F.col("host").alias("_host"), F.col("good_high").alias("_high"))
     judged = (wrapped(pages, url_col).withColumns({"host": host, "path": path})
               .withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
               .join(reputation, F.col("host") == F.col("_host"), "left"))

@@ -66,6 +66,29 @@ def test_reputation_is_shrunk_towards_the_domain(spark):
     assert verdict["h3.good.net"] == "allow" and verdict["once.good.net"] == "allow"
 
 
+def test_registered_domains():
+    rules = urls.suffix_rules()
+    cases = {
+        "a.b.gov.uk": ("gov.uk", "b.gov.uk"), "shop.co.kr": ("co.kr", "shop.co.kr"), "gov.uk": ("gov.uk", "gov.uk"),
+        "a.b.c.ck": ("c.ck", "b.c.ck"), "a.www.ck": ("ck", "www.ck"),  # a wildcard and its exception
+        "x.y.公司.cn": ("公司.cn", "y.公司.cn"), "x.y.xn--55qx5d.cn": ("xn--55qx5d.cn", "y.xn--55qx5d.cn"),
+        "me@a.example.com:8080": ("com", "example.com"), "a.b.unlisted": ("unlisted", "b.unlisted"),
+        "10.0.0.1:80": ("", "10.0.0.1"), "[::1]:80": ("", "[::1]"), "": ("", ""), None: ("", ""),
+    }
+    assert {h: urls.suffix_and_domain(h, rules) for h in cases} == cases
+    assert urls.suffix_and_domain("a.b.c.d", urls.suffix_rules("// own\nc.d\n")) == ("c.d", "b.c.d")
+
+
+def test_sites_under_a_long_suffix_are_told_apart(spark):
+    rows = [(f"http://h{i}.bad.com.mx/{k}", False) for i in range(30) for k in range(2)]
+    rows += [(f"http://good{i}.com.mx/{k}", True) for i in range(30) for k in range(10)]
+    rows += [("http://new.bad.com.mx/", None), ("http://other.com.mx/", None)]
+    outcomes = spark.createDataFrame(rows, "url string, good boolean")
+    verdict = {r.host: r.verdict for r in urls.filter_urls(outcomes, outcomes, []).select("host", "verdict").collect()}
+    assert verdict["h3.bad.com.mx"] == "block" and verdict["new.bad.com.mx"] == "block"
+    assert verdict["good3.com.mx"] == "allow" and verdict["other.com.mx"] == "allow"
+
+
 def test_page_outcome(spark):
     html = spark.createDataFrame([("<p>" + words(0, 30) + "</p>",), ("<b>" + "buy### " * 30,), (None,)], "html string")
     assert [r[0] for r in html.select(urls.page_outcome(F.col("html"))).collect()] == [True, False, True]
