@@ -1,9 +1,9 @@
 """Join texts whose sets of five-word shingles are similar, and group them.
 
-A MinHash LSH forest finds the candidates: every tree sorts the texts by its own sequence of
-minimum hashes, and texts meet where they share a prefix. Prefixes are shortened from the full depth
-until pairs at the similarity threshold meet in some tree with the target recall. Candidates are
-then compared exactly, on all their shingles.
+MinHash banding finds the candidates: every text has 24 sequences of minimum hashes (trees), cut to
+prefixes of one length, and texts meet where one of these prefixes is equal. The length is the longest
+at which pairs at the similarity threshold meet with the target recall; it follows from these two
+figures alone, not from the texts. Candidates are then compared exactly, on all their shingles.
 
 Texts with equal shingles count as copies and are compared once. Large candidate groups are
 dealt out in pairs of blocks, so no task holds more than two blocks and no pair becomes a row.
