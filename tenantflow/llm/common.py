@@ -44,6 +44,14 @@ def unwrapped(df: DataFrame, columns: list[str], own: tuple[str, ...], new: tupl
     return df.select(*first, *new)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``wrapped`` documents, stored once with a number ``row_key`` of their own.
+
+    Texts can then be told apart where rows share a doc_id or have none, and keep their number when a task runs again.
+    """
+    return stored(wrapped(docs, "doc_id", "text").withColumn("row_key", F.monotonically_increasing_id()))
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     """Label every node of an undirected graph with the smallest node of its component.
 

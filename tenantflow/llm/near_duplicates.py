@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantflow.llm.common import connected_components, small_batches, stored
+from tenantflow.llm.common import connected_components, small_batches, stored, unwrapped, with_row_keys
 from tenantflow.llm.text_arrays import find_words, mix, powers, text_blocks
 
 TREES, DEPTH = 24, 12
 BLOCK = 1024
-_TEXT_BITS = np.uint64(54)  # a batch has fewer than 1024 texts; the rest of the key is the shingle
+_TEXT_BITS = np.uint64(54)  # a block has fewer than 1024 texts; the rest of the key is the shingle
 
 
 def prefix_length(threshold: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
@@ -185,6 +185,14 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
 
 
 def keep_one_per_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` without those that are similar to a document with a smaller id."""
-    copies = similar_documents(docs, threshold).where("class_id <> doc_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
+    """One row of each class of similar texts: that of the smallest doc_id, rows without one last.
+
+    Every row counts by itself, so rows that share a doc_id or have none lose no text of their own.
+    """
+    keyed = with_row_keys(docs)
+    classes = similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"), threshold).where("n_links > 0")
+    ranked = stored(keyed.select("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key").alias("rank"))
+                    .join(classes, F.col("row_key") == classes["doc_id"]).select("row_key", "rank", "class_id"))
+    first = ranked.groupBy("class_id").agg(F.min("rank").alias("first"))
+    copies = ranked.join(first, "class_id").where("rank <> first").select("row_key")
+    return unwrapped(keyed.join(copies, "row_key", "left_anti"), docs.columns, ("doc_id", "text"))

@@ -8,7 +8,8 @@ spacing and hashed. Of each digest the occurrence that ranks first (smallest doc
 text) stays; all others go. Units can overlap, but whatever goes has a copy further ahead that stays.
 
 Passages copied into the middle of a line are found too, but for a part of their first sentence.
-Null texts stay null. Rows that share a doc_id count as one document. Rows without a doc_id rank last.
+Null texts stay null. Every row is a document of its own, also when it shares its doc_id or has none: rows
+without a doc_id rank last, and rows with equal ids in any one order.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantflow.llm.common import small_batches, stored, unwrapped, wrapped
+from tenantflow.llm.common import small_batches, stored, unwrapped, with_row_keys
 from tenantflow.llm.text_arrays import find_words, mix, powers, text_blocks
 
 _ENDS = np.zeros(256, bool)
@@ -67,7 +68,10 @@ def text_units(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[n
 
 
 def repeated_spans(docs: DataFrame, min_words: int = 6) -> DataFrame:
-    """``doc_id`` and ``spans`` (array of ``start`` and ``end`` in characters, sorted) to remove."""
+    """``row`` and ``spans`` (array of ``start`` and ``end`` in characters, sorted) to remove.
+
+    ``docs`` has ``doc_id``, ``text`` and a long ``row`` that no two rows share.
+    """
     small_batches(docs.sparkSession)
 
     def run(batches):
@@ -75,22 +79,23 @@ def repeated_spans(docs: DataFrame, min_words: int = 6) -> DataFrame:
             for row, data, offsets in text_blocks(batch.column(1)):
                 text, digest, words, start, end = text_units(data, offsets, min_words)
                 yield pa.record_batch({
-                    "doc_id": batch.column(0).take(pa.array(row + text)), "digest": pa.array(digest, pa.int64()),
+                    "doc_id": batch.column(0).take(pa.array(row + text)),
+                    "row": batch.column(2).take(pa.array(row + text)), "digest": pa.array(digest, pa.int64()),
                     "words": pa.array(words, pa.int32()), "start": pa.array(start, pa.int32()),
                     "end": pa.array(end, pa.int32())})
 
-    units = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, digest long, words int, start int, end int"))
-    rank = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "start")
+    units = stored(docs.select(F.col("doc_id").cast("long"), "text", "row").mapInArrow(
+        run, "doc_id long, row long, digest long, words int, start int, end int"))
+    rank = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row", "start")
     firsts = (units.groupBy("digest", "words").agg(F.count("*").alias("n"), F.min(rank).alias("first"))
               .where("n > 1").select("digest", "words", "first"))
-    gone = units.join(firsts, ["digest", "words"]).where(rank != F.col("first")).select("doc_id", "start", "end")
+    gone = units.join(firsts, ["digest", "words"]).where(rank != F.col("first")).select("row", "start", "end")
     # Overlapping units become one span.
-    ahead = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     apart = gone.withColumn("apart", (F.col("start") >= F.coalesce(F.max("end").over(ahead), F.lit(0))).cast("int"))
     spans = (apart.withColumn("span", F.sum("apart").over(ahead.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-             .groupBy("doc_id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end")))
-    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+             .groupBy("row", "span").agg(F.min("start").alias("start"), F.max("end").alias("end")))
+    return spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def without_spans(text: Column, spans: Column) -> Column:
@@ -103,8 +108,9 @@ def without_spans(text: Column, spans: Column) -> Column:
 
 def remove_repeats(docs: DataFrame, min_words: int = 6) -> DataFrame:
     """Cut repeated passages out of ``text``; ``removed_spans`` has their places in the original text."""
-    spans = repeated_spans(docs, min_words).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    joined = wrapped(docs, "doc_id", "text").join(spans, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    keyed = with_row_keys(docs)
+    spans = repeated_spans(keyed.select("doc_id", "text", F.col("row_key").alias("row")), min_words).select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
+    joined = keyed.join(spans, F.col("row_key") == F.col("_row"), "left")
     none = F.array().cast("array<struct<start:int,end:int>>")
     out = joined.withColumns({
         "text": F.when(F.col("_spans").isNull(), F.col("text")).otherwise(without_spans(F.col("text"), F.col("_spans"))),

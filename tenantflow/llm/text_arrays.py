@@ -45,10 +45,10 @@ def span_hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((prefix[end] - prefix[start]) * powers(len(prefix))[1][start])
 
 
-def text_blocks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_blocks(column: pa.Array, max_bytes: int = 1 << 20, max_texts: int = 1000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of whole texts: first row, UTF-8 bytes and text offsets.
 
-    A run holds ``max_bytes`` at most, or one longer text. Null texts are empty.
+    A run holds ``max_texts`` and ``max_bytes`` at most, or one longer text. Null texts are empty.
     """
     column = column.cast(pa.large_string()).fill_null("")
     _, ends, data = column.buffers()
@@ -57,6 +57,7 @@ def text_blocks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[in
     row = 0
     while row < len(column):
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + max_bytes, "right")) - 1)
+        last = min(last, row + max_texts)
         yield row, data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row]
         row = last
 

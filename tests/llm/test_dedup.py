@@ -34,7 +34,7 @@ def test_odd_rows_pass_all_operators(make_docs):
     assert substring_index.remove_repeated_bytes(docs).columns == docs.columns
     assert near_duplicates.similar_documents(docs).count() == 6
     kept = near_duplicates.keep_one_per_class(docs)
-    assert kept.columns == docs.columns and kept.count() == len(ODD)
+    assert kept.columns == docs.columns and kept.count() == len(ODD) - 1  # one row is there twice
     empty = docs.limit(0)
     for f in (line_dedup.remove_boilerplate, substring_dedup.remove_repeats, substring_index.repeated_bytes, near_duplicates.similar_documents):
         assert f(empty).count() == 0
@@ -65,6 +65,22 @@ def test_repeated_lines_go_whatever_follows(make_docs):
         assert len(text) - sum(s.end - s.start for s in spans) == len(out[i].text)
 
 
+def test_rows_that_share_or_lack_an_id_lose_only_what_is_repeated(make_docs):
+    shared, own = words(800, 12), [words(2000 + 100 * i, 12) for i in range(6)]
+    ids = [1, 7, 7, None, None, None]
+    rows = [(i, f"{text}\n{shared}") for i, text in zip(ids, own)] + [(7, f"{own[1]}\n{shared}"), (None, shared)]
+    got = [r.text for r in substring_dedup.remove_repeats(make_docs(rows)).collect()]
+    assert sorted(got) == sorted([f"{own[0]}\n{shared}", *(f"{t}\n" for t in own[1:]), "", ""])
+
+
+def test_near_copies_are_dropped_row_by_row(make_docs):
+    base = words(0, 60)
+    rows = [(5, base), (3, base + " end"), (3, words(5000, 60)), (None, base), (None, words(7000, 60)), (None, None), (3, words(5000, 60))]
+    kept = near_duplicates.keep_one_per_class(make_docs(rows)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted(
+        [(3, base + " end"), (3, words(5000, 60)), (0, words(7000, 60)), (0, "")])
+
+
 def brute_repeats(rows):
     first, out = {}, {}
     for i, text in sorted(rows):
