@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantflow.llm import (
-    line_dedup, near_duplicates, nearest_neighbours, packing, quality_classifier, quality_rules, substring_dedup,
-    substring_index, subword_codec, url_filters,
+    lexical_search, line_dedup, near_duplicates, nearest_neighbours, packing, quality_classifier, quality_rules, reply_trees,
+    substring_dedup, substring_index, subword_codec, url_filters, whitening,
 )
 
 URL_RULES = (
@@ -101,3 +101,26 @@ def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     base = F.col("failed_rules").bitwiseAND(F.lit(quality_rules.policy_mask("v1"))) != 0
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          base.alias("base_failed"), "kept", "failed_rules")
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector on up to 32 principal components of the table, each scaled to unit variance."""
+    vectors = table(spark, base_dir, "embeddings")
+    return whitening.whiten(vectors, whitening.fit(vectors))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Size and digests of each conversation and of the text to learn from, read back from its formatted form."""
+    formatted = reply_trees.format_conversations(reply_trees.messages_of_turns(conversations))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learnt = F.array_join("loss_texts", "")
+    return reply_trees.read_back(formatted).select(
+        F.col("tree_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+        F.length(learnt).cast("long").alias("loss_chars"), F.sha2(learnt, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    docs = table(spark, base_dir, "documents")
+    return lexical_search.search(lexical_search.build_index(docs), docs, table(spark, base_dir, "benchmark"))

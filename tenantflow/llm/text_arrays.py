@@ -10,6 +10,8 @@ import pyarrow as pa
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+NO_LETTER = np.ones(256, bool)  # bytes between terms: all of ASCII but letters and digits
+NO_LETTER[[*b"0123456789", *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -71,9 +73,9 @@ class Words:
     first: np.ndarray  # for each text, and one past the last, the index of its first word
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words between white space; the hashes ignore the case of A-Z."""
-    space = SPACE[data]
+def find_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> Words:
+    """Words between white space, or other bytes ``between`` them; the hashes ignore the case of A-Z."""
+    space = between[data]
     filled = offsets[:-1] < offsets[1:]
     before, after = np.ones(len(data), bool), np.ones(len(data), bool)
     before[1:], after[:-1] = space[:-1], space[1:]
