@@ -160,7 +160,7 @@ def daily_subscription_charges(t: Tables) -> DataFrame:
     """Operation-0 charges summed per tenant and local day (partial aggregation first)."""
     cfg = t.config
     return t.memo("daily_charges", lambda: (
-        t.charges().filter(F.col("operation") == 0)
+        t.charges().filter((F.col("operation") == 0) & t.wanted("billed_at"))
         .groupBy("tenant_key", local_date("billed_at", cfg.local_offset_hours).alias("dt"))
         .agg(F.sum("billing_amount").alias("daily_fee"))
     ))
@@ -169,7 +169,7 @@ def daily_subscription_charges(t: Tables) -> DataFrame:
 def daily_deposits(t: Tables) -> DataFrame:
     cfg = t.config
     return t.memo("daily_deposits", lambda: (
-        t.deposits()
+        t.deposits().filter(t.wanted("created_at"))
         .groupBy("tenant_key", local_date("created_at", cfg.local_offset_hours).alias("dt"))
         .agg(F.sum("amount").alias("deposit"))
     ))
@@ -188,30 +188,35 @@ def ledger_start_days(t: Tables) -> DataFrame:
     )
 
 
+def ledger_rows(t: Tables, resume: DataFrame | None = None) -> DataFrame:
+    """The ledger as a plan.
+
+    ``resume`` (``tenant_key``, ``resume_day``, ``opening``) limits it to its tenants from their day on;
+    the balances then go on from ``opening``.
+    """
+    cfg = t.config
+    iv = build_status_intervals(t).join(ledger_start_days(t), "tenant_key")
+    first, keep = [F.col("dt_from"), F.col("start_day")], ["tenant_key", "status"]
+    if resume is not None:
+        iv, first, keep = iv.join(resume, "tenant_key"), [*first, F.col("resume_day")], [*keep, "opening"]
+    days = explode_days(iv, F.greatest(*first), F.least(F.col("dt_to"), F.lit(cfg.as_of)))
+    zero = F.lit(0).cast("decimal(18,2)")
+    led = (
+        days.select("dt", *keep)
+        .join(daily_subscription_charges(t), ["tenant_key", "dt"], "left")
+        .join(daily_deposits(t), ["tenant_key", "dt"], "left")
+        .withColumn("daily_fee", F.coalesce("daily_fee", zero).cast("decimal(18,2)"))
+        .withColumn("deposit", F.coalesce("deposit", zero).cast("decimal(18,2)"))
+        .withColumn("fee", monthly_fee("daily_fee"))
+    )
+    balance = F.sum(F.col("deposit") - F.col("daily_fee")).over(running(["tenant_key"], ["dt"]))
+    led = led.withColumn("balance", (balance if resume is None else balance + F.col("opening")).cast("decimal(18,2)"))
+    return led.join(build_managers(t), ["tenant_key", "dt"], "left").select(*LEDGER_COLUMNS)
+
+
 def build_ledger(t: Tables) -> DataFrame:
     """The daily ledger (see module docstring)."""
-    def build() -> DataFrame:
-        cfg = t.config
-        iv = build_status_intervals(t).join(ledger_start_days(t), "tenant_key")
-        lo = F.greatest(F.col("dt_from"), F.col("start_day"))
-        hi = F.least(F.col("dt_to"), F.lit(cfg.as_of))
-        days = explode_days(iv.select("tenant_key", "status", "dt_from", "dt_to", "start_day"), lo, hi)
-        zero = F.lit(0).cast("decimal(18,2)")
-        led = (
-            days.select("tenant_key", "dt", "status")
-            .join(daily_subscription_charges(t), ["tenant_key", "dt"], "left")
-            .join(daily_deposits(t), ["tenant_key", "dt"], "left")
-            .withColumn("daily_fee", F.coalesce("daily_fee", zero).cast("decimal(18,2)"))
-            .withColumn("deposit", F.coalesce("deposit", zero).cast("decimal(18,2)"))
-            .withColumn("fee", monthly_fee("daily_fee"))
-        )
-        led = led.withColumn(
-            "balance",
-            F.sum(F.col("deposit") - F.col("daily_fee")).over(running(["tenant_key"], ["dt"])).cast("decimal(18,2)"),
-        )
-        led = led.join(build_managers(t), ["tenant_key", "dt"], "left")
-        return led.select(*LEDGER_COLUMNS)
-    return t.hub("ledger", build, published="tenant_ledger_daily")
+    return t.hub("ledger", lambda: ledger_rows(t), published="tenant_ledger_daily")
 
 
 def tenant_ledger_daily(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:

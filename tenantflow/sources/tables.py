@@ -11,17 +11,19 @@ Spark can reuse its exchanges.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
 from typing import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantflow.config import DEFAULT, ReportConfig
+from tenantflow.functions import since_local_day
 from tenantflow.session import checkpoint_dir
 
 MONEY = T.DecimalType(18, 2)
@@ -140,16 +142,19 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
-                 paths: dict[str, str] | None = None, only_tenants: DataFrame | None = None):
+                 paths: dict[str, str] | None = None, only_tenants: DataFrame | None = None,
+                 money_since: dt.date | None = None):
         """``paths`` overrides the location of single tables (for example, folders fed
         by a stream); ``only_tenants`` (a DataFrame with ``tenant_key``) restricts
         every input to those tenants, as when recomputing the tenants a change hit.
+        ``money_since`` is the first business day whose charges and deposits are needed.
         """
         self.spark = spark
         self.base_dir = base_dir
         self.config = config
         self.paths = dict(paths or {})
         self.only_tenants = only_tenants
+        self.money_since = money_since
         self._memo: dict[str, DataFrame] = {}
 
     def memo(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -195,6 +200,12 @@ class Tables:
             return out
         return self.memo(name, materialize)
 
+    def wanted(self, time_col: str) -> Column:
+        """Whether a charge or deposit is dated late enough to be needed; the bound reaches the scan."""
+        if self.money_since is None:
+            return F.lit(True)
+        return since_local_day(time_col, self.money_since, self.config.local_offset_hours)
+
     def raw(self, name: str) -> DataFrame:
         def build() -> DataFrame:
             if name in self.paths:
