@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +33,25 @@ def left_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | N
     return keyed.join(renamed, cond, "left").drop("_lookup_key", "_lookup_spread", "_fact_spread")
 
 
-def distinct_flags(df: DataFrame, keys: Sequence[str], flags: dict[str, "F.Column"]) -> DataFrame:
+def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str], day: str, start: str, end: str,
+                  bin_days: int = 32) -> DataFrame:
+    """Pairs of ``points`` and ``intervals`` with equal ``keys`` where ``day`` lies in ``[start, end)``.
+
+    Intervals are cut into bins of ``bin_days`` days, and rows meet on key and bin. So a day is only
+    compared with intervals that reach into its bin, not with all of its key, and a key with very many
+    days spreads over its bins. Each pair comes once. Empty, reversed and null intervals match nothing.
+    """
+    def bin_of(c: Column) -> Column:
+        return F.floor(F.unix_date(c) / bin_days)
+
+    last = F.date_sub(F.col(end), 1)
+    bins = F.when(F.col(start) <= last, F.sequence(bin_of(F.col(start)), bin_of(last)))
+    cut = intervals.withColumn("_bin", F.explode(bins))
+    held = points.withColumn("_bin", bin_of(F.col(day))).join(cut, [*keys, "_bin"])
+    return held.where((F.col(day) >= F.col(start)) & (F.col(day) < F.col(end))).drop("_bin")
+
+
+def distinct_flags(df: DataFrame, keys: Sequence[str], flags: dict[str, Column]) -> DataFrame:
     """One row per ``keys`` with each flag true if any of its rows has it.
 
     Used to reduce message or event rows to one row per recipient before
