@@ -30,6 +30,10 @@ LEDGER_COLUMNS = [
     "tenant_key", "dt", "status", "daily_fee", "fee", "deposit", "balance",
     "account_manager", "sales_manager", "project_manager",
 ]
+LEDGER_SCHEMA = (
+    "tenant_key string, dt date, status int, daily_fee decimal(18,2), fee bigint, deposit decimal(18,2), "
+    "balance decimal(18,2), account_manager string, sales_manager string, project_manager string"
+)
 
 
 # -- settings ------------------------------------------------------------------

@@ -118,6 +118,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# When a row of the ledger's logs became known.
+ARRIVALS = {"charges": "loaded_at", "deposits": "created_at", "tenant_status_log": "created_at", "tenant_settings_log": "created_at"}
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of a table: ``<base>/<name>.parquet`` (a file or a folder)."""
@@ -143,11 +146,12 @@ class Tables:
 
     def __init__(self, spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT,
                  paths: dict[str, str] | None = None, only_tenants: DataFrame | None = None,
-                 money_since: dt.date | None = None):
+                 money_since: dt.date | None = None, known_before: dt.date | None = None):
         """``paths`` overrides the location of single tables (for example, folders fed
         by a stream); ``only_tenants`` (a DataFrame with ``tenant_key``) restricts
         every input to those tenants, as when recomputing the tenants a change hit.
         ``money_since`` is the first business day whose charges and deposits are needed.
+        ``known_before`` hides what arrived on that business day or later, to see the ledger as it was.
         """
         self.spark = spark
         self.base_dir = base_dir
@@ -155,6 +159,7 @@ class Tables:
         self.paths = dict(paths or {})
         self.only_tenants = only_tenants
         self.money_since = money_since
+        self.known_before = known_before
         self._memo: dict[str, DataFrame] = {}
 
     def memo(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -209,8 +214,12 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         def build() -> DataFrame:
             if name in self.paths:
-                return self.spark.read.schema(SCHEMAS[name]).parquet(self.paths[name])
-            return read_table(self.spark, self.base_dir, name)
+                rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.paths[name])
+            else:
+                rows = read_table(self.spark, self.base_dir, name)
+            if self.known_before and name in ARRIVALS:
+                return rows.where(~since_local_day(ARRIVALS[name], self.known_before, self.config.local_offset_hours))
+            return rows
         return self.memo(f"raw:{name}", build)
 
     # -- tenants ---------------------------------------------------------------
