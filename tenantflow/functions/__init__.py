@@ -2,6 +2,7 @@
 
 from tenantflow.functions.columns import (
     capped_rate,
+    first_industry,
     is_holiday,
     json_bool,
     json_str,
@@ -16,6 +17,6 @@ from tenantflow.functions.columns import (
 )
 
 __all__ = [
-    "capped_rate", "is_holiday", "json_bool", "json_str", "local_date", "local_ts", "monthly_fee",
+    "capped_rate", "first_industry", "is_holiday", "json_bool", "json_str", "local_date", "local_ts", "monthly_fee",
     "month_start", "safe_ratio", "since_local_day", "status_name", "trimmed_or_null",
 ]

@@ -60,6 +60,12 @@ def json_bool(doc, path: str) -> Column:
     return F.when(raw == F.lit("true"), F.lit(True)).when(raw == F.lit("false"), F.lit(False))
 
 
+def first_industry(extra_fields="extra_fields") -> Column:
+    """The first industry that a tenant names in its extra fields; NULL if it names none."""
+    listed = F.from_json(F.get_json_object(_col(extra_fields), "$.industry"), "array<string>")
+    return trimmed_or_null(F.get(listed, F.lit(0)))
+
+
 def monthly_fee(daily_fee) -> Column:
     """Monthly equivalent of a daily charge: round(daily * 365 / 12), half up, as bigint."""
     return F.round(_col(daily_fee) * F.lit(365) / F.lit(12), 0).cast("bigint")

@@ -168,7 +168,7 @@ def purchase_facts(t: Tables, since: dt.date = REPORT_START) -> DataFrame:
     """Revenue and discount per tenant, day and node (a purchase counts under every node it touched)."""
     off = t.config.local_offset_hours
     p = t.purchases().filter(since_local_day("created_at", since, off)).select(
-        "tenant_key", local_date("created_at", off).alias("dt"), "mailing_id", "promo_code_id",
+        "tenant_key", local_date("created_at", off).alias("dt"), "purchase_id", "mailing_id", "promo_code_id",
         (F.size("offer_lines") > 0).alias("has_offer"),
         F.coalesce("paid_amount", _zero()).alias("paid"),
         (F.coalesce("offer_discount", _zero()) + F.coalesce("promo_code_discount", _zero())
@@ -177,8 +177,12 @@ def purchase_facts(t: Tables, since: dt.date = REPORT_START) -> DataFrame:
     p = left_lookup(p, mailing_attributes(t).drop("tenant_key"), "mailing_id")
     p = left_lookup(p, t.promo_codes().select("promo_code_id", F.col("promo_code_id").alias("code_id"),
                                               "code_type"), "promo_code_id")
+    # A purchase can take several cards; it counts once.
+    with_card = t.raw("gift_card_uses").select("purchase_id", F.lit(True).alias("has_card")).distinct()
+    p = p.join(with_card, "purchase_id", "left")
     rules = {k: _flag(c) for k, c in _mailing_rules("m_type").items()}
     rules.update({
+        "tools_gift_cards": _flag(F.col("has_card")),
         "loyalty": F.col("mailing_id").isNull() & ~F.col("has_offer") & F.col("code_id").isNull(),
         "tools_offers": F.col("has_offer"),
         "tools_promo_codes": _flag(F.col("code_type").isin(0, 1)),

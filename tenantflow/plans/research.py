@@ -57,7 +57,7 @@ def research_report(spark: SparkSession, base_dir: str, config: ReportConfig = D
 
 
 def mechanics_report(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    """All campaign mechanics (mailings, offers, promo codes, referrals) in one table with
+    """All campaign mechanics (mailings, offers, promo codes, referrals, gift cards) in one table with
     each tenant's latest status, account manager and revenue segment."""
     t = Tables(spark, base_dir, config)
     cols = ["tenant_key", "mechanic", "mechanic_id", "title", "orders", "revenue"]
@@ -74,8 +74,12 @@ def mechanics_report(spark: SparkSession, base_dir: str, config: ReportConfig =
     r = commerce.campaign_referrals(spark, base_dir, config).select(
         "tenant_key", F.lit("referral").alias("mechanic"), F.col("promo_code_id").alias("mechanic_id"),
         F.col("code").alias("title"), "orders", "revenue", "discount", "last_sale")
-    allm = m.unionByName(o, allowMissingColumns=True).unionByName(p, allowMissingColumns=True).unionByName(
-        r, allowMissingColumns=True)
+    g = commerce.campaign_gift_cards(spark, base_dir, config).select(
+        "tenant_key", F.lit("gift_card").alias("mechanic"), F.col("gift_card_id").alias("mechanic_id"),
+        F.col("name").alias("title"), "orders", "revenue", "discount", "last_sale")
+    allm = m
+    for part in (o, p, r, g):
+        allm = allm.unionByName(part, allowMissingColumns=True)
     latest = build_ledger(t).groupBy("tenant_key").agg(
         F.max_by(F.struct("status", "account_manager"), "dt").alias("l"))
     seg = commerce.tenant_segments(spark, base_dir, config).select("tenant_key", "revenue_segment")

@@ -17,7 +17,7 @@ from tenantflow.config import (DEFAULT, DEFAULT_REFERRAL_RULES, DEFAULT_SALES_RU
 from tenantflow.functions import month_start
 from tenantflow.operators.windows import ordered, running
 from tenantflow.plans.launches import build_launches, build_pilot_dates, build_time_to_launch
-from tenantflow.plans.ledger import build_ledger, build_settings_daily
+from tenantflow.plans.ledger import build_ledger, build_settings, build_settings_daily
 from tenantflow.plans.lifetime import build_lifetime_value
 from tenantflow.plans.pricing import build_legacy_prices
 from tenantflow.sources import Tables
@@ -152,3 +152,25 @@ def sales_cohort(spark: SparkSession, base_dir: str, config: ReportConfig = DEFA
         F.max("lt_on_date").alias("paid_days"),
         F.max_by("ltv_on_date", dt).alias("revenue"),
     )
+
+
+def lead_source_report(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Tenants, launches, live tenants, fee and revenue per sales manager, lead type and lead source, with all totals.
+
+    A NULL label stands for all its values. Tenants are reduced to one row each first, so the totals of every
+    level come from one aggregation of those rows.
+    """
+    t = Tables(spark, base_dir, config)
+    labels = ["sales_manager", "lead_type", "lead_source"]
+    # Each label is the latest one given, whatever the other two were by then.
+    named = build_settings(t).groupBy("tenant_key").agg(*[
+        F.max(F.when(F.col(c).isNotNull(), F.struct("created_at", c)))[c].alias(c) for c in labels])
+    last = build_ledger(t).groupBy("tenant_key").agg(F.max_by(F.struct("status", "fee"), "dt").alias("last"), F.sum("daily_fee").alias("paid"))
+    started = build_launches(t).where("is_start").select("tenant_key", F.lit(True).alias("started")).distinct()
+    tenants = t.tenant_keys().join(named, "tenant_key", "left").join(last, "tenant_key", "left").join(started, "tenant_key", "left")
+    live = F.col("last.status") == 1
+    return tenants.fillna("Unknown", labels).cube(*labels).agg(
+        F.count("*").alias("tenants"), F.count_if("started").alias("launched"), F.count_if(live).alias("live"),
+        F.coalesce(F.sum(F.when(live, F.col("last.fee"))), F.lit(0)).cast("bigint").alias("fee"),
+        F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+        (F.count_if("started") / F.count("*")).alias("launch_rate"))

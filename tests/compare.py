@@ -13,7 +13,7 @@ import pandas as pd
 TABLES = [
     "tenants", "tenant_status_log", "tenant_settings_log", "tenant_price_log", "charges", "deposits",
     "members", "promo_codes", "purchases", "mailings", "mailing_sends", "operator_audit",
-    "gift_card_uses",
+    "gift_card_uses", "tenant_tariffs",
 ]
 
 
