@@ -32,11 +32,11 @@ class ReportConfig:
     """Parameters of the daily reports.
 
     ``as_of`` is the first day that is *not* reported (the calendar stops the
-    day before). Business days are local days at ``local_offset_hours`` from UTC.
+    day before). Business days are days at ``day_offset_hours`` from UTC.
     """
 
     as_of: dt.date = dt.date(2025, 1, 1)
-    local_offset_hours: int = 3
+    day_offset_hours: int = 3
     manager_history_start: dt.date = dt.date(2022, 10, 1)
     unassigned: str = "Unassigned"
     open_end: dt.date = dt.date(2099, 12, 31)

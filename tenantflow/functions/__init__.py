@@ -6,17 +6,17 @@ from tenantflow.functions.columns import (
     is_holiday,
     json_bool,
     json_str,
-    local_date,
-    local_ts,
+    business_date,
+    business_time,
     monthly_fee,
     month_start,
     safe_ratio,
-    since_local_day,
+    since_business_day,
     status_name,
     trimmed_or_null,
 )
 
 __all__ = [
-    "capped_rate", "first_industry", "is_holiday", "json_bool", "json_str", "local_date", "local_ts", "monthly_fee",
-    "month_start", "safe_ratio", "since_local_day", "status_name", "trimmed_or_null",
+    "capped_rate", "first_industry", "is_holiday", "json_bool", "json_str", "business_date", "business_time", "monthly_fee",
+    "month_start", "safe_ratio", "since_business_day", "status_name", "trimmed_or_null",
 ]

@@ -16,19 +16,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def local_date(ts, offset_hours: int = 3) -> Column:
-    """Local calendar day of a UTC instant, independent of the session time zone."""
+def business_date(ts, offset_hours: int = 3) -> Column:
+    """Business day of a UTC instant, independent of the session time zone."""
     seconds = F.unix_seconds(_col(ts)) + F.lit(offset_hours * 3600)
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
 
 
-def local_ts(ts, offset_hours: int = 3) -> Column:
-    """Local wall-clock time of a UTC instant (the instant shifted by the offset)."""
+def business_time(ts, offset_hours: int = 3) -> Column:
+    """Wall-clock time of a UTC instant (the instant shifted by the offset)."""
     return _col(ts) + F.make_dt_interval(F.lit(0), F.lit(offset_hours))
 
 
-def since_local_day(ts, day, offset_hours: int = 3) -> Column:
-    """``local_date(ts) >= day`` written as a UTC bound on ``ts`` so it reaches the scan."""
+def since_business_day(ts, day, offset_hours: int = 3) -> Column:
+    """``business_date(ts) >= day`` written as a UTC bound on ``ts`` so it reaches the scan."""
     import datetime as _dt
 
     bound = _dt.datetime.combine(day, _dt.time()) - _dt.timedelta(hours=offset_hours)

@@ -1,6 +1,6 @@
 """The tenant ledger and the reports read straight off it.
 
-The ledger is the hub of the subscription reports: one row per tenant and local
+The ledger is the hub of the subscription reports: one row per tenant and business
 day on which a status interval covers the day and onboarding has started, with
 the day's subscription charge, its monthly equivalent, deposits, the running
 balance and the responsible managers.
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantflow.config import DEFAULT, ReportConfig
-from tenantflow.functions import json_bool, json_str, local_date, monthly_fee
+from tenantflow.functions import json_bool, json_str, business_date, monthly_fee
 from tenantflow.operators.intervals import explode_days, validity_intervals
 from tenantflow.operators.windows import running
 from tenantflow.sinks import output_root, write_sorted_by_month
@@ -71,36 +71,36 @@ def parse_tenant_settings(spark: SparkSession, base_dir: str, config: ReportConf
 # -- status intervals -------------------------------------------------------------
 
 def build_status_intervals(t: Tables) -> DataFrame:
-    """Status log to half-open local-day intervals ``[dt_from, dt_to)``.
+    """Status log to half-open business-day intervals ``[dt_from, dt_to)``.
 
     Rows are ordered by ``(created_at, status)``; a status superseded on its own
     day keeps an empty interval, and the newest row stays open (``open_end``).
     """
     def build() -> DataFrame:
         cfg = t.config
-        log = t.status_log().withColumn("dt_from", local_date("created_at", cfg.local_offset_hours))
+        log = t.status_log().withColumn("dt_from", business_date("created_at", cfg.day_offset_hours))
         nxt = validity_intervals(log, ["tenant_key"], ["created_at", "status"], "dt_from", "dt_to", cfg.open_end)
         return nxt.select("tenant_key", "status", "created_at", "dt_from", "dt_to")
     return t.memo("status_intervals", build)
 
 
 def tenant_status_intervals(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    """Validity intervals of each tenant's statuses, in local days."""
+    """Validity intervals of each tenant's statuses, in business days."""
     return build_status_intervals(Tables(spark, base_dir, config))
 
 
 # -- managers ----------------------------------------------------------------------
 
 def build_settings_daily(t: Tables) -> DataFrame:
-    """The settings version in force on each local day, with names and lead fields.
+    """The settings version in force on each business day, with names and lead fields.
 
-    A version holds from its local day to the day before the next version's day;
+    A version holds from its business day to the day before the next version's day;
     on a day with several versions the latest wins. Days before a tenant's first
     version have no row.
     """
     def build() -> DataFrame:
         cfg = t.config
-        versions = build_settings(t).withColumn("day", local_date("created_at", cfg.local_offset_hours))
+        versions = build_settings(t).withColumn("day", business_date("created_at", cfg.day_offset_hours))
         # Latest version of the day wins. Distinct versions stamped with the same
         # instant are ordered by how many names they carry, then by the names,
         # so an empty document never hides a filled one and reruns agree.
@@ -118,7 +118,7 @@ def build_settings_daily(t: Tables) -> DataFrame:
 
 
 def build_managers(t: Tables) -> DataFrame:
-    """Account, sales and project manager of each tenant on each local day.
+    """Account, sales and project manager of each tenant on each business day.
 
     Days before ``manager_history_start`` and empty names read 'Unassigned'.
     """
@@ -139,16 +139,16 @@ def build_managers(t: Tables) -> DataFrame:
 
 
 def tenant_managers_daily(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    """Managers of each tenant per local day, from the settings history."""
+    """Managers of each tenant per business day, from the settings history."""
     return build_managers(Tables(spark, base_dir, config))
 
 
 # -- calendar -----------------------------------------------------------------------
 
 def build_calendar(t: Tables) -> DataFrame:
-    """Every tenant on every local day from its creation day to ``as_of - 1``."""
+    """Every tenant on every business day from its creation day to ``as_of - 1``."""
     cfg = t.config
-    base = t.tenants().select("tenant_key", local_date("created_at", cfg.local_offset_hours).alias("created_day"))
+    base = t.tenants().select("tenant_key", business_date("created_at", cfg.day_offset_hours).alias("created_day"))
     days = explode_days(base, F.col("created_day"), F.lit(cfg.as_of))
     return days.select("tenant_key", "dt", F.datediff("dt", "created_day").alias("day_index"))
 
@@ -161,11 +161,11 @@ def tenant_calendar(spark: SparkSession, base_dir: str, config: ReportConfig = D
 # -- ledger -------------------------------------------------------------------------
 
 def daily_subscription_charges(t: Tables) -> DataFrame:
-    """Operation-0 charges summed per tenant and local day (partial aggregation first)."""
+    """Operation-0 charges summed per tenant and business day (partial aggregation first)."""
     cfg = t.config
     return t.memo("daily_charges", lambda: (
         t.charges().filter((F.col("operation") == 0) & t.wanted("billed_at"))
-        .groupBy("tenant_key", local_date("billed_at", cfg.local_offset_hours).alias("dt"))
+        .groupBy("tenant_key", business_date("billed_at", cfg.day_offset_hours).alias("dt"))
         .agg(F.sum("billing_amount").alias("daily_fee"))
     ))
 
@@ -174,7 +174,7 @@ def daily_deposits(t: Tables) -> DataFrame:
     cfg = t.config
     return t.memo("daily_deposits", lambda: (
         t.deposits().filter(t.wanted("created_at"))
-        .groupBy("tenant_key", local_date("created_at", cfg.local_offset_hours).alias("dt"))
+        .groupBy("tenant_key", business_date("created_at", cfg.day_offset_hours).alias("dt"))
         .agg(F.sum("amount").alias("deposit"))
     ))
 
@@ -187,7 +187,7 @@ def ledger_start_days(t: Tables) -> DataFrame:
     return (
         t.tenants().select("tenant_key", "created_at")
         .join(started, "tenant_key", "left")
-        .select("tenant_key", local_date(F.coalesce("started_at", "created_at"), cfg.local_offset_hours)
+        .select("tenant_key", business_date(F.coalesce("started_at", "created_at"), cfg.day_offset_hours)
                 .alias("start_day"))
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantflow.config import DEFAULT, ReportConfig
-from tenantflow.functions import local_date, since_local_day
+from tenantflow.functions import business_date, since_business_day
 from tenantflow.operators.stock import stock_from_flows
 from tenantflow.plans.ledger import build_ledger
 from tenantflow.sinks import output_root, write_replace
@@ -30,7 +30,7 @@ def validated_members(members: DataFrame, offset_hours: int = 3) -> DataFrame:
     deleted = F.coalesce(F.col("is_deleted"), F.lit(False))
     return members.select(
         "member_id", "tenant_key", "created_at",
-        local_date("created_at", offset_hours).alias("created_date"),
+        business_date("created_at", offset_hours).alias("created_date"),
         F.when(deleted, F.col("updated_at")).alias("deleted_at"),
         (deleted & (F.col("updated_at") < F.col("created_at"))).alias("bad_deletion"),
         "tz_offset_hours", "issuer_shop_id",
@@ -46,21 +46,21 @@ def ingest_members(spark: SparkSession, base_dir: str, config: ReportConfig = DE
     table as written. Each run without ``out_dir`` gets a new folder, so earlier results stay readable.
     """
     out = out_dir or os.path.join(output_root(spark), f"ingest-{uuid.uuid4().hex}")
-    rows = validated_members(read_table(spark, base_dir, "members"), config.local_offset_hours)
+    rows = validated_members(read_table(spark, base_dir, "members"), config.day_offset_hours)
     table = write_replace(rows, os.path.join(out, "members"))
     write_replace(table.filter(F.col("bad_deletion")), os.path.join(out, "members_quarantine"))
     return table.select(*MEMBER_COLUMNS)
 
 
 def member_flows(t: Tables) -> DataFrame:
-    """Members created and deleted per tenant and local day (partial aggregation)."""
+    """Members created and deleted per tenant and business day (partial aggregation)."""
     def build() -> DataFrame:
-        off = t.config.local_offset_hours
+        off = t.config.day_offset_hours
         m = t.members()
-        created = m.select("tenant_key", local_date("created_at", off).alias("dt"),
+        created = m.select("tenant_key", business_date("created_at", off).alias("dt"),
                            F.lit(1).alias("created"), F.lit(0).alias("deleted"))
         deleted = m.filter(F.coalesce("is_deleted", F.lit(False))).select(
-            "tenant_key", local_date("updated_at", off).alias("dt"), F.lit(0).alias("created"), F.lit(1).alias("deleted"))
+            "tenant_key", business_date("updated_at", off).alias("dt"), F.lit(0).alias("created"), F.lit(1).alias("deleted"))
         return created.unionByName(deleted).groupBy("tenant_key", "dt").agg(
             F.sum("created").cast("bigint").alias("created"), F.sum("deleted").cast("bigint").alias("deleted"))
     return t.memo("member_flows", build)
@@ -100,8 +100,8 @@ def member_growth_run_rate(spark: SparkSession, base_dir: str, config: ReportCon
                            days: int = 180) -> DataFrame:
     """30 x the mean daily number of new members over the trailing ``days`` days."""
     t = Tables(spark, base_dir, config)
-    first, off = config.as_of - dt.timedelta(days=days), config.local_offset_hours
-    recent = since_local_day("created_at", first, off) & ~since_local_day("created_at", config.as_of, off)
+    first, off = config.as_of - dt.timedelta(days=days), config.day_offset_hours
+    recent = since_business_day("created_at", first, off) & ~since_business_day("created_at", config.as_of, off)
     new = t.members().filter(recent).groupBy("tenant_key").agg(
         F.count("*").alias("new_members"))
     out = t.tenant_keys().join(new, "tenant_key", "left").withColumn(

@@ -42,7 +42,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantflow.config import DEFAULT, ReportConfig
-from tenantflow.functions import json_bool, local_date, since_local_day
+from tenantflow.functions import json_bool, business_date, since_business_day
 from tenantflow.operators.joins import left_lookup
 from tenantflow.operators.windows import running
 from tenantflow.plans.ledger import build_ledger
@@ -166,9 +166,9 @@ def _mailing_rules(kind_col: str, with_parent_nulls: Column | None = None) -> di
 
 def purchase_facts(t: Tables, since: dt.date = REPORT_START) -> DataFrame:
     """Revenue and discount per tenant, day and node (a purchase counts under every node it touched)."""
-    off = t.config.local_offset_hours
-    p = t.purchases().filter(since_local_day("created_at", since, off)).select(
-        "tenant_key", local_date("created_at", off).alias("dt"), "purchase_id", "mailing_id", "promo_code_id",
+    off = t.config.day_offset_hours
+    p = t.purchases().filter(since_business_day("created_at", since, off)).select(
+        "tenant_key", business_date("created_at", off).alias("dt"), "purchase_id", "mailing_id", "promo_code_id",
         (F.size("offer_lines") > 0).alias("has_offer"),
         F.coalesce("paid_amount", _zero()).alias("paid"),
         (F.coalesce("offer_discount", _zero()) + F.coalesce("promo_code_discount", _zero())
@@ -197,10 +197,10 @@ def purchase_facts(t: Tables, since: dt.date = REPORT_START) -> DataFrame:
 
 def messaging_cost_facts(t: Tables, since: dt.date = REPORT_START) -> DataFrame:
     """Platform messaging cost per tenant, day and node, from charges tied to a mailing."""
-    off = t.config.local_offset_hours
+    off = t.config.day_offset_hours
     c = t.charges().filter((F.col("operation") > 0) & F.col("mailing_id").isNotNull()
-                           & since_local_day("billed_at", since, off))
-    c = c.select("tenant_key", "mailing_id", local_date("billed_at", off).alias("dt"),
+                           & since_business_day("billed_at", since, off))
+    c = c.select("tenant_key", "mailing_id", business_date("billed_at", off).alias("dt"),
                  F.coalesce("stat_amount", _zero()).alias("cost"))
     c = c.join(mailing_attributes(t), ["tenant_key", "mailing_id"], "left")
     rules = _mailing_rules("m_type")
@@ -210,13 +210,13 @@ def messaging_cost_facts(t: Tables, since: dt.date = REPORT_START) -> DataFrame:
 
 def usage_facts(t: Tables, since: dt.date = REPORT_START) -> DataFrame:
     """Back-office actions per tenant, day and node in one pass over the audit log."""
-    off = t.config.local_offset_hours
+    off = t.config.day_offset_hours
     roles = F.lower("operator_roles")
     a = t.operator_audit().filter(
         ~F.lower("operation").contains("delete")
         & F.greatest(*[roles.contains(r) for r in STAFF_ROLES])
-        & since_local_day("created_at", since, off)
-    ).select("tenant_key", local_date("created_at", off).alias("dt"), "entity", "entity_id")
+        & since_business_day("created_at", since, off)
+    ).select("tenant_key", business_date("created_at", off).alias("dt"), "entity", "entity_id")
     # Mailing and promo-code actions look up their entity; for other rows the
     # reference is NULL and the lookup passes them through (one scan of the log).
     a = a.withColumn("mailing_ref", F.when(F.col("entity") == "MailingBrand", F.col("entity_id")))

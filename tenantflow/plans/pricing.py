@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantflow.config import DEFAULT, ReportConfig
-from tenantflow.functions import local_date
+from tenantflow.functions import business_date
 from tenantflow.operators.bands import TIER_SCHEMA, band_price, tier_bands
 from tenantflow.operators.intervals import explode_days
 from tenantflow.plans.members import build_member_stock
@@ -16,7 +16,7 @@ from tenantflow.sources import Tables
 def price_versions(log: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Valid price-list versions with their bands and validity ``[valid_from, valid_to)``.
 
-    A list takes effect the local day after it was created and holds until the
+    A list takes effect the business day after it was created and holds until the
     next valid list takes effect; null or empty lists are ignored.
     """
     parsed = log.select(
@@ -24,7 +24,7 @@ def price_versions(log: DataFrame, cfg: ReportConfig) -> DataFrame:
         F.from_json("price_per_client", TIER_SCHEMA).alias("tiers"),
     ).filter(F.col("tiers").isNotNull() & (F.size("tiers") > 0))
     parsed = parsed.withColumn("bands", tier_bands(F.col("tiers"), cfg.top_band_limit)).withColumn(
-        "valid_from", F.date_add(local_date("created_at", cfg.local_offset_hours), 1))
+        "valid_from", F.date_add(business_date("created_at", cfg.day_offset_hours), 1))
     w = Window.partitionBy("tenant_key").orderBy("created_at")
     return parsed.withColumn("valid_to", F.lead("valid_from").over(w)).drop("tiers")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantflow.config import DEFAULT, ReportConfig
-from tenantflow.functions import capped_rate, json_bool, local_date, month_start
+from tenantflow.functions import capped_rate, json_bool, business_date, month_start
 from tenantflow.operators.joins import distinct_flags
 from tenantflow.plans import commerce, messaging
 from tenantflow.plans.ledger import build_ledger
@@ -28,17 +28,17 @@ def research_report(spark: SparkSession, base_dir: str, config: ReportConfig = D
     """Monthly purchase rows and mailing rows per tenant with cashback level, segments,
     paid modules and capped funnel rates; the two row types share one table."""
     t = Tables(spark, base_dir, config)
-    off = config.local_offset_hours
+    off = config.day_offset_hours
     purchases = commerce.research_purchases_monthly(spark, base_dir, config).withColumn("row_type", F.lit("purchases"))
     mailings = t.mailings().select("mailing_id", "type", "trigger_type")
     sends = t.mailing_sends().filter(F.col("created_at").isNotNull()).withColumn(
-        "month", month_start(local_date("created_at", off)))
+        "month", month_start(business_date("created_at", off)))
     per = distinct_flags(sends, ["tenant_key", "mailing_id", "month", "member_id"], {
         "sent": F.lit(True), "delivered": F.coalesce("delivered", F.lit(False)),
         "opened": F.col("opened_at").isNotNull()})
     buyers = (t.purchases().filter(F.col("mailing_id").isNotNull() & (F.col("paid_amount") > 0)
                                    & F.col("member_id").isNotNull())
-              .select("mailing_id", "member_id", month_start(local_date("created_at", off)).alias("month"))
+              .select("mailing_id", "member_id", month_start(business_date("created_at", off)).alias("month"))
               .distinct().withColumn("bought", F.lit(1)))
     per = per.join(buyers, ["mailing_id", "member_id", "month"], "left")
     funnel = per.groupBy("tenant_key", "mailing_id", "month").agg(

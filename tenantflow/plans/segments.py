@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantflow.config import DEFAULT, ReportConfig
-from tenantflow.functions import local_date
+from tenantflow.functions import business_date
 from tenantflow.plans.commerce import build_tenant_segments
 from tenantflow.plans.launches import build_fee_dynamics, build_time_to_launch
 from tenantflow.plans.ledger import build_ledger
@@ -71,15 +71,15 @@ def tenant_labels(t: Tables) -> DataFrame:
 
 
 def _day_measures(t: Tables) -> DataFrame:
-    off = t.config.local_offset_hours
+    off = t.config.day_offset_hours
     key = ["tenant_key", "dt"]
     zero = F.lit(0).cast(MONEY)
-    sales = t.purchases().groupBy("tenant_key", local_date("created_at", off).alias("dt")).agg(
+    sales = t.purchases().groupBy("tenant_key", business_date("created_at", off).alias("dt")).agg(
         F.sum(F.coalesce("paid_amount", zero)).alias("revenue"),
         F.sum(F.coalesce("offer_discount", zero) + F.coalesce("promo_code_discount", zero)
               + F.coalesce("bonuses_discount", zero)).alias("discount"),
         F.count("paid_amount").alias("orders"))
-    platform = t.charges().groupBy("tenant_key", local_date("billed_at", off).alias("dt")).agg(
+    platform = t.charges().groupBy("tenant_key", business_date("billed_at", off).alias("dt")).agg(
         F.sum(F.coalesce("stat_amount", zero)).alias("platform_cost"))
     led = build_ledger(t).select(*key, "status", "daily_fee", "fee")
     dyn = build_fee_dynamics(t).select(*key, "fee_up", "fee_down")

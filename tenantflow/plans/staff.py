@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantflow.config import DEFAULT, ReportConfig
-from tenantflow.functions import local_date, month_start
+from tenantflow.functions import business_date, month_start
 from tenantflow.plans.launches import build_aov, build_fee_dynamics, build_launches, build_lifecycle_flags
 from tenantflow.plans.ledger import build_active_managers, build_debt, build_ledger, build_realized_value, build_settings
 from tenantflow.sources import Tables
@@ -60,7 +60,7 @@ def churn_reasons(spark: SparkSession, base_dir: str, config: ReportConfig = DEF
         F.min(F.when(F.col("status") == 3, F.col("dt"))).alias("first_archived"),
     )
     stopped = t.tenants().filter(F.col("status").isin(2, 3, 4)).select(
-        "tenant_key", "status", local_date("discontinued_at", config.local_offset_hours).alias("discontinued_day"))
+        "tenant_key", "status", business_date("discontinued_at", config.day_offset_hours).alias("discontinued_day"))
     out = stopped.join(per, "tenant_key", "left").join(latest_settings(t), "tenant_key", "left")
     return out.select(
         "tenant_key", "status",

@@ -1,4 +1,4 @@
-"""Session helpers: a local session for development and the checkpoint folder."""
+"""Session helpers: A session on one machine for development and the checkpoint folder."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from typing import Callable
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tenantflow") -> SparkSession:
-    """A local session configured the way the reports expect (UTC, AQE, no UI)."""
+def dev_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tenantflow") -> SparkSession:
+    """A session on one machine configured the way the reports expect (UTC, AQE, no UI)."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -29,7 +29,7 @@ def checkpoint_dir(spark: SparkSession, fallback: str | Callable[[], str] | None
     """The shared checkpoint folder named by the cluster (``spark.checkpoint.dir``).
 
     The setting is read from the session. A fallback (a folder, or a function
-    making one) is used only where the session names none, as in local tests.
+    making one) is used only where the session names none, as in tests.
     """
     sc = spark.sparkContext
     current = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -37,7 +37,7 @@ def checkpoint_dir(spark: SparkSession, fallback: str | Callable[[], str] | None
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(current)
         return current
-    # Executors on other machines would not see a local folder.
+    # Executors on other machines would not see a temporary folder.
     if fallback is None or not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if callable(fallback):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantflow.config import DEFAULT, ReportConfig
-from tenantflow.functions import since_local_day
+from tenantflow.functions import since_business_day
 from tenantflow.session import checkpoint_dir
 
 MONEY = T.DecimalType(18, 2)
@@ -171,7 +171,7 @@ class Tables:
         """Memoize a hub mart that many plans read, and cut its lineage.
 
         The mart is computed once and checkpointed into the session's shared
-        checkpoint folder (``spark.checkpoint.dir``; a local folder only where the
+        checkpoint folder (``spark.checkpoint.dir``; a temporary folder only where the
         session names none). Every later plan reads those files instead of
         re-planning, and possibly recomputing, the mart in each of its branches,
         and a lost executor costs a re-read, not a recomputation. With
@@ -209,7 +209,7 @@ class Tables:
         """Whether a charge or deposit is dated late enough to be needed; the bound reaches the scan."""
         if self.money_since is None:
             return F.lit(True)
-        return since_local_day(time_col, self.money_since, self.config.local_offset_hours)
+        return since_business_day(time_col, self.money_since, self.config.day_offset_hours)
 
     def raw(self, name: str) -> DataFrame:
         def build() -> DataFrame:
@@ -218,7 +218,7 @@ class Tables:
             else:
                 rows = read_table(self.spark, self.base_dir, name)
             if self.known_before and name in ARRIVALS:
-                return rows.where(~since_local_day(ARRIVALS[name], self.known_before, self.config.local_offset_hours))
+                return rows.where(~since_business_day(ARRIVALS[name], self.known_before, self.config.day_offset_hours))
             return rows
         return self.memo(f"raw:{name}", build)
 

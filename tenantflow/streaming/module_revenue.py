@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantflow.config import DEFAULT, ReportConfig
-from tenantflow.functions import local_date, since_local_day
+from tenantflow.functions import business_date, since_business_day
 from tenantflow.plans.commerce import MODULES_SINCE, module_revenue
 from tenantflow.sources import Tables
 from tenantflow.sources.tables import SCHEMAS
@@ -55,7 +55,7 @@ def run_module_revenue(spark: SparkSession, base_dir: str, folders: dict[str, st
     ``work_dir`` holds the checkpoint and all that is kept between runs.
     """
     landed, known, waiting, table = (os.path.join(work_dir, n) for n in ("landed", "known", "waiting", "table"))
-    offset = config.local_offset_hours
+    offset = config.day_offset_hours
     empty = {n: spark.createDataFrame([], SCHEMAS[n]) for n in ("purchases", *NAMED)}
     schema = module_revenue(*empty.values()).schema
 
@@ -71,8 +71,8 @@ def run_module_revenue(spark: SparkSession, base_dir: str, folders: dict[str, st
         batch = batch.persist()
         keep(batch.where("named is not null").select("named.*"), known)
         bought = (batch.where("purchase is not null").select("purchase.*")
-                  .withColumns({"week": week_of(local_date("created_at", offset)), "batch_id": F.lit(batch_id).cast("bigint")})
-                  .where(since_local_day("created_at", MODULES_SINCE, offset)))
+                  .withColumns({"week": week_of(business_date("created_at", offset)), "batch_id": F.lit(batch_id).cast("bigint")})
+                  .where(since_business_day("created_at", MODULES_SINCE, offset)))
         replace_parts(bought, landed, "week", "batch_id")
 
         named = F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.col(key).alias("id")) for n, (key, _) in NAMED.items()])).alias("n")

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and access to the sample tables.
+"""Shared fixtures: one Spark session and access to the sample tables.
 
 The folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` table sets comes from
 the ``TEST_DATA_DIR`` environment variable.

@@ -132,7 +132,7 @@ def _raw(base: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(os.path.join(base, f"{name}.parquet"), dtype_backend="numpy_nullable")
 
 
-def _local_day(ts: pd.Series) -> pd.Series:
+def _send_day(ts: pd.Series) -> pd.Series:
     return (ts.dt.tz_convert("UTC").dt.tz_localize(None) + pd.Timedelta(hours=3)).dt.date
 
 
@@ -145,7 +145,7 @@ def test_usage_facts_match_pandas(spark, sf001):
     a = a[~a.operation.str.lower().str.contains("delete")]
     roles = a.operator_roles.str.lower()
     a = a[roles.str.contains("role_cashier") | roles.str.contains("role_admin") | roles.str.contains("role_client_manager")]
-    a = a.assign(dt=_local_day(a.created_at))
+    a = a.assign(dt=_send_day(a.created_at))
     a = a[a.dt >= dt.date(2023, 4, 1)]
     m = _raw(sf001, "mailings")[["mailing_id", "type", "is_deleted", "channels"]]
     m = m.assign(live=~m.is_deleted.astype(bool))
@@ -170,7 +170,7 @@ def test_purchase_facts_match_pandas(spark, sf001):
     tenants = _raw(sf001, "tenants")
     real = set(tenants.loc[~tenants.is_test.fillna(False), "tenant_key"])
     p = _raw(sf001, "purchases").drop_duplicates("purchase_id")
-    p = p[p.tenant_key.isin(real)].assign(dt=lambda d: _local_day(d.created_at))
+    p = p[p.tenant_key.isin(real)].assign(dt=lambda d: _send_day(d.created_at))
     p = p[p.dt >= dt.date(2023, 4, 1)]
     codes = _raw(sf001, "promo_codes")[["promo_code_id", "code_type"]]
     p = p.merge(codes, on="promo_code_id", how="left")

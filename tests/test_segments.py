@@ -36,9 +36,9 @@ def test_fan_out_blanks_and_revenue(spark, sf001):
         assert onboarding[col].isna().all(), col
 
     p = _raw(sf001, "purchases").drop_duplicates("purchase_id")
-    local = p.created_at.dt.tz_convert("UTC").dt.tz_localize(None) + pd.Timedelta(hours=3)
+    own_time = p.created_at.dt.tz_convert("UTC").dt.tz_localize(None) + pd.Timedelta(hours=3)
     paid = p.paid_amount.astype(object).where(p.paid_amount.notna(), decimal.Decimal(0)).astype(float)
-    want = paid.groupby([p.tenant_key, local.dt.date]).sum()
+    want = paid.groupby([p.tenant_key, own_time.dt.date]).sum()
     day = by_industry.drop_duplicates(["tenant_key", "dt"])
     day = day[~day.status.isin([0, 5, 6])]
     for r in day.itertuples():
