@@ -5,8 +5,9 @@ Spark window frames need literal bounds. A per-row width ``N`` (up to
 
 * "does the frame hold a flagged row": compare the row number with the running
   maximum of flagged row numbers (``rn - last_flagged <= N``);
-* "maximum over the frame": collect the last ``max_width + 1`` values once and
-  take ``array_max`` of the final ``N + 1`` of them.
+* "maximum over the frame": keep the maxima of the last 1, 2, 4, 8 ... rows, each made
+  from two of the one before. Two of them, the second shifted back, cover a frame of any
+  length; so a row costs a few values, not one per row of its frame.
 """
 
 from __future__ import annotations
@@ -28,11 +29,19 @@ def frame_holds(df: DataFrame, keys: Sequence[str], order: Sequence[str], flag:
 
 
 def frame_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, width: Column,
-              max_width: int, out: str) -> DataFrame:
-    """``out`` = max of ``value`` over this row and the ``width`` rows before it."""
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-max_width, 0)
-    arr = F.collect_list(F.col(value)).over(w)
-    df = df.withColumn("_arr", arr)
-    n = F.size("_arr")
-    tail = F.slice("_arr", F.greatest(n - width, F.lit(1)), width + 1)
-    return df.withColumn(out, F.array_max(tail)).drop("_arr")
+              widths: Sequence[int], out: str) -> DataFrame:
+    """``out`` = max of ``value`` over this row and the ``width`` rows before it.
+
+    ``widths`` lists the values that ``width`` can take; for others ``out`` is NULL.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    columns, maxima = df.columns, [value]
+    for k in range(1, (max(widths) + 1).bit_length()):
+        maxima.append(f"_max_{k}")
+        df = df.withColumn(maxima[k], F.greatest(maxima[k - 1], F.lag(maxima[k - 1], 1 << (k - 1)).over(w)))
+    picked = F.lit(None)
+    for n in widths:
+        k = (n + 1).bit_length() - 1
+        shifted = F.lag(maxima[k], n + 1 - (1 << k)).over(w)
+        picked = F.when(width == n, F.greatest(maxima[k], shifted)).otherwise(picked)
+    return df.withColumn(out, picked).select(*columns, out)

@@ -13,10 +13,11 @@ def test_adaptive_frames_match_brute_force(spark):
     rows = []
     for key in ("a", "b"):
         for i in range(150):
-            rows.append((key, i, rng.randint(0, 50), rng.random() < 0.05, rng.choice([10, 15, 40, 100])))
+            rows.append((key, i, rng.randint(0, 50), rng.random() < 0.05, rng.choice([0, 1, 6, 7, 10, 15, 40, 63, 100])))
     df = spark.createDataFrame(rows, "k string, i int, v int, flag boolean, n int")
     out = frame_max(frame_holds(df, ["k"], ["i"], F.col("flag"), F.col("n"), "holds"),
-                    ["k"], ["i"], "v", F.col("n"), 100, "mx")
+                    ["k"], ["i"], "v", F.col("n"), [0, 1, 6, 7, 10, 15, 40, 63, 100], "mx")
+    assert "collect_list" not in out._jdf.queryExecution().toString()
     by = {}
     for k, i, v, flag, n in rows:
         by.setdefault(k, []).append((v, flag))
