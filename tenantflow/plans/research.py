@@ -15,8 +15,8 @@ from tenantflow.sources import Tables
 PAID_MODULES = {"rfm": "rfm", "email_editor": "emailEditor", "discount_offer": "discountOffer", "gift_cards": "giftCards"}
 
 
-def _tenant_profile(spark: SparkSession, base_dir: str, config: ReportConfig, t: Tables) -> DataFrame:
-    seg = commerce.tenant_segments(spark, base_dir, config).select("tenant_key", "revenue_segment", "ticket_segment",
+def _tenant_profile(t: Tables) -> DataFrame:
+    seg = commerce.build_tenant_segments(t).select("tenant_key", "revenue_segment", "ticket_segment",
                                                                     "industries")
     cashback = F.expr("try_cast(get_json_object(settings, '$.cashbackFactor') AS DOUBLE)")
     mods = F.concat_ws(", ", *[F.when(json_bool("features", f"$.{k}"), F.lit(n)) for n, k in PAID_MODULES.items()])
@@ -28,8 +28,9 @@ def research_report(spark: SparkSession, base_dir: str, config: ReportConfig = D
     """Monthly purchase rows and mailing rows per tenant with cashback level, segments,
     paid modules and capped funnel rates; the two row types share one table."""
     t = Tables(spark, base_dir, config)
+    t.keep_purchases()
     off = config.day_offset_hours
-    purchases = commerce.research_purchases_monthly(spark, base_dir, config).withColumn("row_type", F.lit("purchases"))
+    purchases = commerce.build_purchase_mix(t).withColumn("row_type", F.lit("purchases"))
     mailings = t.mailings().select("mailing_id", "type", "trigger_type")
     sends = t.mailing_sends().filter(F.col("created_at").isNotNull()).withColumn(
         "month", month_start(business_date("created_at", off)))
@@ -53,28 +54,29 @@ def research_report(spark: SparkSession, base_dir: str, config: ReportConfig = D
         capped_rate("delivered", "sent").alias("delivery_rate"), capped_rate("opened", "delivered").alias("open_rate"),
         capped_rate("buyers", "opened").alias("buy_from_open_rate"), capped_rate("buyers", "sent").alias("buy_rate"))
     rows = purchases.unionByName(mail_rows, allowMissingColumns=True)
-    return rows.join(_tenant_profile(spark, base_dir, config, t), "tenant_key", "left")
+    return rows.join(_tenant_profile(t), "tenant_key", "left")
 
 
 def mechanics_report(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """All campaign mechanics (mailings, offers, promo codes, referrals, gift cards) in one table with
     each tenant's latest status, account manager and revenue segment."""
     t = Tables(spark, base_dir, config)
+    t.keep_purchases()
     cols = ["tenant_key", "mechanic", "mechanic_id", "title", "orders", "revenue"]
-    m = messaging.campaign_mailings(spark, base_dir, config).select(
+    m = messaging.build_mailings(t).select(
         "tenant_key", F.lit("mailing").alias("mechanic"), F.col("mailing_id").alias("mechanic_id"),
         F.col("name").alias("title"), "orders", "revenue", "sent", "cost")
-    o = commerce.campaign_offers(spark, base_dir, config).select(
+    o = commerce.build_offers(t).select(
         "tenant_key", F.lit("offer").alias("mechanic"), F.col("offer_id").alias("mechanic_id"),
         F.when(F.col("offer_id").isNull(), F.lit("Untitled")).otherwise(F.col("offer_id").cast("string")).alias("title"),
         "orders", "revenue", "discount", "last_sale")
-    p = commerce.campaign_promo_codes(spark, base_dir, config).select(
+    p = commerce.build_codes(t, [0, 1]).select(
         "tenant_key", F.lit("promo_code").alias("mechanic"), F.col("promo_code_id").alias("mechanic_id"),
         F.col("code").alias("title"), "orders", "revenue", "discount", "last_sale")
-    r = commerce.campaign_referrals(spark, base_dir, config).select(
+    r = commerce.build_codes(t, [2]).select(
         "tenant_key", F.lit("referral").alias("mechanic"), F.col("promo_code_id").alias("mechanic_id"),
         F.col("code").alias("title"), "orders", "revenue", "discount", "last_sale")
-    g = commerce.campaign_gift_cards(spark, base_dir, config).select(
+    g = commerce.build_gift_cards(t).select(
         "tenant_key", F.lit("gift_card").alias("mechanic"), F.col("gift_card_id").alias("mechanic_id"),
         F.col("name").alias("title"), "orders", "revenue", "discount", "last_sale")
     allm = m
@@ -82,7 +84,7 @@ def mechanics_report(spark: SparkSession, base_dir: str, config: ReportConfig =
         allm = allm.unionByName(part, allowMissingColumns=True)
     latest = build_ledger(t).groupBy("tenant_key").agg(
         F.max_by(F.struct("status", "account_manager"), "dt").alias("l"))
-    seg = commerce.tenant_segments(spark, base_dir, config).select("tenant_key", "revenue_segment")
+    seg = commerce.build_tenant_segments(t).select("tenant_key", "revenue_segment")
     out = allm.join(latest, "tenant_key", "left").join(seg, "tenant_key", "left")
     return out.select(*cols, "sent", "cost", "discount", "last_sale", F.col("l.status").alias("tenant_status"),
                       F.col("l.account_manager").alias("account_manager"), "revenue_segment")

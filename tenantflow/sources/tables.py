@@ -284,6 +284,14 @@ class Tables:
             lambda: self._reported(self.raw("purchases").dropDuplicates(["purchase_id", "created_at"]).drop("loaded_at")),
         )
 
+    def keep_purchases(self) -> None:
+        """Read and clean the purchases once for all parts of this build.
+
+        Removing copies shuffles the largest table. Each part would do it again otherwise, as each reads other columns.
+        """
+        cleaned = self.purchases()
+        self._memo["purchases"] = self.hub("kept_purchases", lambda: cleaned)
+
     def latest_purchases(self, *columns: str) -> DataFrame:
         """``purchase_id`` and ``columns`` of reported tenants' purchases, as last delivered."""
         last = self.raw("purchases").groupBy("purchase_id").agg(F.max_by(F.struct(*columns), "loaded_at").alias("last"))

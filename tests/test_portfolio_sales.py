@@ -51,3 +51,8 @@ def test_research_report_row_types(spark, sf001):
     assert "purchases" in kinds and any(k.startswith("mailing_") for k in kinds)
     bad = df.filter((F.col("delivery_rate") > 1) | (F.col("open_rate") > 1) | (F.col("buy_rate") > 1))
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("report", [research.mechanics_report, research.research_report])
+def test_parts_of_a_report_share_one_scan_of_the_purchases(spark, sf001, report):
+    assert not [f for f in report(spark, sf001).inputFiles() if "purchases" in f]
