@@ -2,15 +2,17 @@
 
 A bounded sample is split into equally full cells, whose centres name the posting lists. Each
 vector joins its nearest list and also further ones that are almost as near, so that neighbours
-across a border still share a list. The centres are linked to a graph, which tasks search in
-memory. How many of the nearest lists a query reads is measured, not fixed: a bounded sample of the
-queries is compared with the whole table, and the number grows until the lists hold the wanted
-share of the true neighbours. Distances to the vectors in those lists are exact.
+across a border still share a list. The centres are linked to a graph, which tasks walk in
+memory. A query reads its eight nearest lists, and all whose centres are at most so many times as far
+away as the eighth: few in the midst of a cell, many between cells. This ratio is measured, not fixed: a bounded
+sample of the queries is compared with the whole table, and the ratio grows until the lists hold
+the wanted share of the true neighbours. Distances to the vectors in those lists are exact.
 
 Vectors that are null, zero, hold null or non-finite components, or differ in length from
 most others take no part. Lists of any length are dealt out in blocks, each with its own
-copy of the queries, so a very common vector fills many small tasks instead of one. Rows that
-share an id count as one vector found at the nearest of its places. Ties go to the smaller id.
+copy of the queries, and so are the queries of a list that very many ask, so a very common vector
+fills many small tasks instead of one. Rows that share an id count as one vector found at the
+nearest of its places. Ties go to the smaller id.
 """
 
 from __future__ import annotations
@@ -27,64 +29,70 @@ from tenantflow.llm.common import stored
 
 @dataclass(frozen=True)
 class IndexParams:
-    sample: int = 20_000        # vectors that fit the centres
+    sample: int = 20_000        # vectors that fit the centres at least; 8 for each list, if that is more
     list_size: int = 512        # vectors per list aimed at
-    max_lists: int = 2_048      # bounds the graph that every task holds
+    max_lists: int = 16_384     # bounds the graph that every task holds
     replicas: int = 4           # lists a vector can be in
     replica_ratio: float = 1.05
-    min_probes: int = 48        # lists a query reads at least
-    recall: float = 0.95        # share of the true neighbours that the lists read must hold
+    least_lists: int = 8        # lists a query reads at least
+    recall: float = 0.97        # share of the true neighbours that the lists read must hold
     trial: int = 256            # queries on which that share is measured
-    block: int = 4_096          # vectors per task and list
+    block: int = 4_096          # vectors, and queries, per task and list
 
 
 @dataclass
 class CentreGraph:
-    """Centres linked to their nearest ones; ``search`` walks the graph for many vectors at once."""
+    """Centres linked to their nearest ones, which a search for near centres walks along."""
 
     centres: np.ndarray
     links: np.ndarray
 
     @staticmethod
     def build(centres: np.ndarray, degree: int = 24) -> "CentreGraph":
-        near = np.argsort(_squares(centres, centres), axis=1, kind="stable")[:, 1:degree + 1]
-        # A random link per centre keeps far parts of the graph connected.
-        far = np.random.default_rng(3).integers(0, len(centres), (len(centres), 2))
-        return CentreGraph(centres, np.concatenate([near, far], 1))
-
-    def search(self, x: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``n`` nearest centres found per row of ``x``, nearest first, and their distances."""
-        k, rows = len(self.centres), np.arange(len(x))[:, None]
-        n, width = min(n, k), min(k, max(2 * n, 16))
-        found = np.full((len(x), k), np.inf, np.float32)
-        if width * self.links.shape[1] >= k:  # the walk would see most centres anyway
-            for i, centre in enumerate(self.centres):
-                found[:, i] = ((x - centre) ** 2).sum(1)
-            return self._nearest(found, n)
-        start = np.linspace(0, k - 1, min(k, 32)).astype(int)
-        found[:, start] = _squares(x, self.centres[start])
-        open_ = np.isfinite(found)
-        for _ in range(k):
-            best = np.argpartition(found, width - 1, axis=1)[:, :width]
-            value = np.where(open_[rows, best], found[rows, best], np.inf)
-            pick = np.argsort(value, axis=1)[:, :4]
-            live = np.isfinite(np.take_along_axis(value, pick, 1))
-            if not live.any():
-                break
-            nodes = np.take_along_axis(best, pick, 1)
-            open_[rows, nodes] &= ~live
-            row, node = np.repeat(rows, nodes.shape[1], 1)[live], nodes[live]
-            row, node = np.repeat(row, self.links.shape[1]), self.links[node].ravel()
-            new = np.isinf(found[row, node])
-            row, node = row[new], node[new]
-            found[row, node] = ((x[row] - self.centres[node]) ** 2).sum(1)
-            open_[row, node] = True
-        return self._nearest(found, n)
-
-    @staticmethod
-    def _nearest(found: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(found, axis=1, kind="stable")[:, :n]
-        return order, np.sqrt(np.take_along_axis(found, order, 1))
+        near = [np.argsort(_squares(centres[a:a + 256], centres), axis=1, kind="stable")[:, 1:degree + 1] for a in range(0, len(centres), 256)]
+        # A ring through all centres in random order leads to every part of the graph.
+        ring, after = np.random.default_rng(3).permutation(len(centres)), np.zeros((len(centres), 1), np.int64)
+        after[ring, 0] = np.roll(ring, -1)
+        return CentreGraph(centres, np.concatenate([np.concatenate(near), after], 1))
+
+    def search(self, x: np.ndarray, ratio: float, least: int, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``x``, each with the centres at most ``ratio`` times as far away as its ``least``-th nearest, ``most`` at most."""
+        rows, nodes, step = [], [], max(1, (1 << 20) // len(self.centres))
+        for a in range(0, len(x), step):
+            found = self._walk(x[a:a + step], ratio, least)
+            near = found <= _reach(found, ratio, least)
+            if most is not None:
+                near &= found <= _reach(found, 1, most)
+            row, node = np.nonzero(near)
+            rows.append(row + a)
+            nodes.append(node)
+        return np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64), np.concatenate([*nodes, np.zeros(0, np.int64)]).astype(np.int64)
+
+    def _walk(self, x: np.ndarray, ratio: float, least: int) -> np.ndarray:
+        """Squared distances to the centres met on the way; infinite for all others."""
+        found = np.full((len(x), len(self.centres)), np.inf, np.float32)
+        new = np.zeros(found.shape, bool)
+        new[:, np.linspace(0, len(self.centres) - 1, min(len(self.centres), 32)).astype(int)] = True
+        ahead = new.copy()
+        while new.any():
+            row, node = np.nonzero(new)
+            for a in range(0, len(row), 1 << 16):
+                r, c = row[a:a + (1 << 16)], node[a:a + (1 << 16)]
+                found[r, c] = ((x[r] - self.centres[c]) ** 2).sum(1)
+            ahead |= new
+            go = ahead & (found <= np.maximum(_reach(found, 1, 16), _reach(found, ratio, least)))
+            ahead &= ~go
+            row, node = np.nonzero(go)
+            new[:] = False
+            new[row[:, None], self.links[node]] = True
+            new &= np.isinf(found)
+        return found
+
+
+def _reach(found: np.ndarray, ratio: float, least: int) -> np.ndarray:
+    """The squared distance up to which centres count, for each row."""
+    last = min(least, found.shape[1]) - 1
+    return np.partition(found, last, axis=1)[:, last:last + 1] * np.float32(ratio * ratio)
 
 
 def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -127,13 +135,13 @@ def usable_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     return fine.where(F.size("v") == width), width
 
 
-def lists_to_read(postings: DataFrame, queries: DataFrame, graph: CentreGraph, k: int, params: IndexParams) -> int:
-    """The number of nearest lists that hold ``params.recall`` of the true neighbours of a sample of the queries."""
-    if params.min_probes >= len(graph.centres):
-        return len(graph.centres)
+def reading_ratio(postings: DataFrame, queries: DataFrame, graph: CentreGraph, k: int, params: IndexParams) -> float:
+    """The distance ratio at which lists hold ``params.recall`` of the true neighbours of a sample of the queries."""
+    if params.least_lists >= len(graph.centres):
+        return 1.0
     asked = queries.select("id", "v").orderBy(F.xxhash64("id", F.lit(7)), "id").limit(params.trial).collect()
     if not asked:
-        return params.min_probes
+        return 1.0
     ids, q = np.array([r.id for r in asked]), np.array([r.v for r in asked], np.float32)
     most = k * params.replicas  # a vector has a row in each of its lists
 
@@ -157,14 +165,14 @@ def lists_to_read(postings: DataFrame, queries: DataFrame, graph: CentreGraph, k
             .groupBy("query", "id").agg(F.min("score").alias("score"), F.collect_set("list").alias("lists")))
     rank = F.row_number().over(Window.partitionBy("query").orderBy("score", "id"))
     true = near.withColumn("rank", rank).where(F.col("rank") <= k).select("query", "lists").collect()
-    probes = params.min_probes
-    while probes < len(graph.centres):
-        read = np.zeros((len(q), len(graph.centres)), bool)
-        np.put_along_axis(read, graph.search(q, probes)[0], True, 1)
-        if sum(read[r.query, r.lists].any() for r in true) >= params.recall * len(true):
-            break
-        probes += probes // 4 + 1
-    return min(probes, len(graph.centres))
+    ratio, read = 1.0, np.zeros((len(q), len(graph.centres)), bool)
+    while True:
+        before, read[:] = read.sum(), False
+        read[graph.search(q, ratio, params.least_lists)] = True
+        held = sum(read[r.query, r.lists].any() for r in true)
+        if held >= params.recall * len(true) or read.all():
+            return ratio
+        ratio *= 1.005 if read.sum() > before else 1.1
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, params: IndexParams = IndexParams()) -> DataFrame:
@@ -175,36 +183,35 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, para
     """
     spark = vectors.sparkSession
     n = vectors.count()
-    drawn = vectors.where(F.abs(F.xxhash64("id", F.lit(5))) % 1_000_000 < int(1_000_000 * min(1.0, params.sample / max(n, 1))))
-    sample = np.array([r.v for r in drawn.select("v").collect()], np.float32)
+    lists = min(params.max_lists, max(1, n // params.list_size))
+    share = min(1.0, max(params.sample, 8 * lists) / max(n, 1))
+    drawn = vectors.where(F.abs(F.xxhash64("id", F.lit(5))) % 1_000_000_000 < int(1_000_000_000 * share)).select("v").toArrow()
+    sample = _matrix(drawn.column("v"), len(drawn.column("v")[0])) if len(drawn) else ()
     if not len(sample):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double") if not n else \
             nearest_neighbours(vectors, queries, k, IndexParams(**{**params.__dict__, "sample": n}))
     width = sample.shape[1]
-    lists = int(min(params.max_lists, max(1, n // params.list_size), max(1, len(sample) // 8)))
-    graph = CentreGraph.build(balanced_centres(sample, lists))
+    graph = CentreGraph.build(balanced_centres(sample, min(lists, max(1, len(sample) // 8))))
 
-    def lists_of(most: int, ratio: float, least: int):
+    def lists_of(ratio: float, least: int, most: int | None = None):
         def run(batches):
             for batch in batches:
-                x = _matrix(batch.column(1), width)
-                centre, distance = graph.search(x, most)
-                near = (distance <= distance[:, :1] * ratio) | (np.arange(distance.shape[1]) < least)
-                row, at = np.nonzero(near)
-                yield pa.record_batch({"list": pa.array(centre[row, at], pa.int32()), "id": batch.column(0).take(pa.array(row)),
+                row, centre = graph.search(_matrix(batch.column(1), width), ratio, least, most)
+                yield pa.record_batch({"list": pa.array(centre, pa.int32()), "id": batch.column(0).take(pa.array(row)),
                                        "v": batch.column(1).take(pa.array(row))})
         return run
 
     schema = "list int, id long, v array<float>"
-    postings = stored(vectors.select("id", "v").mapInArrow(lists_of(params.replicas, params.replica_ratio, 1), schema))
-    # One row per list: how many blocks it fills.
-    blocks = postings.groupBy("list").agg(F.ceil(F.count("*") / params.block).cast("int").alias("blocks"))
-    dealt = postings.join(blocks, "list").select(
-        "list", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.lit(False).alias("asks"), "id", "v")
-    probes = lists_to_read(postings, queries, graph, k, params)
-    asked = queries.select("id", "v").mapInArrow(lists_of(probes, 1.0, probes), schema)
-    asked = asked.join(blocks, "list").select(
-        "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks"), "id", "v")
+    postings = stored(vectors.select("id", "v").mapInArrow(lists_of(params.replica_ratio, 1, params.replicas), schema))
+    ratio = reading_ratio(postings, queries, graph, k, params)
+    asked = stored(queries.select("id", "v").mapInArrow(lists_of(ratio, params.least_lists), schema))
+    # One row per list that is read: how many blocks its vectors and its queries fill.
+    blocks = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / params.block).cast("int").alias(name))
+    sizes = stored(blocks(postings, "blocks").join(blocks(asked, "ask_blocks"), "list"))
+    own = lambda name: F.pmod(F.xxhash64("id"), name).cast("int")
+    every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+    dealt = postings.join(sizes, "list").select("list", own("blocks").alias("block"), every("ask_blocks").alias("ask_block"), F.lit(False).alias("asks"), "id", "v")
+    asked = asked.join(sizes, "list").select("list", every("blocks").alias("block"), own("ask_blocks").alias("ask_block"), F.lit(True).alias("asks"), "id", "v")
 
     def scan(table: pa.Table) -> pa.Table:
         asks = table.column("asks").to_numpy()
@@ -226,7 +233,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, para
         cols = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.table({"query_id": cols[0], "vec_id": cols[1], "score": cols[2]})
 
-    found = dealt.unionByName(asked).groupBy("list", "block").applyInArrow(scan, "query_id long, vec_id long, score double")
+    found = dealt.unionByName(asked).groupBy("list", "block", "ask_block").applyInArrow(scan, "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

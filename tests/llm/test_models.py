@@ -97,6 +97,29 @@ def test_recall_holds_where_few_lists_are_a_small_share(spark):
     assert hits >= 0.9 * 2000
 
 
+def test_centre_graph_finds_the_near_centres_without_seeing_all():
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(3000, 8)).astype(np.float32)
+    x, graph = rng.normal(size=(50, 8)).astype(np.float32), nn.CentreGraph.build(centres)
+    d = np.sqrt(((x[:, None].astype(float) - centres) ** 2).sum(2))
+    within = d <= 1.2 * np.sort(d, 1)[:, 7:8]
+    found = np.zeros(d.shape, bool)
+    found[graph.search(x, 1.2, 8)] = True
+    # The walk is approximate: where it misses one of the eight nearest, it reaches a little further.
+    assert (found != within).sum() <= 0.03 * within.sum()
+    assert np.isfinite(graph._walk(x, 1.0, 1)).mean() < 0.5
+    assert (np.bincount(graph.search(x, 1.5, 1, most=4)[0]) <= 4).all()
+
+
+def test_a_vector_that_very_many_ask_is_dealt_out_with_its_queries(spark):
+    x = np.concatenate([np.ones((700, 4)), np.random.default_rng(1).normal(size=(300, 4))])
+    vectors, _ = nn.usable_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>"))
+    found = nn.nearest_neighbours(vectors, vectors, k=2, params=nn.IndexParams(list_size=100, block=90)).where("query_id < 700").collect()
+    assert len(found) == 1400
+    for r in found:
+        assert r.score == 0 and r.vec_id == [i for i in (0, 1, 2) if i != r.query_id][r.rank - 1]
+
+
 def test_subwords_decode_to_the_same_text(make_docs):
     texts = [t for _, t in ODD] + ["▁ literal  blank\n\n ", "a" * 3000, "日本語 text", "ab" * 100 + " c"]
     encoded = subword_codec.encode(make_docs(list(enumerate(texts))), PIECES)
