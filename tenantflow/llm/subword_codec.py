@@ -2,18 +2,20 @@
 
 The search never needs a whole text. Where no piece spans two neighbouring characters,
 all surviving paths meet, so the ids up to there are final; texts are cut at these places, and
-equal parts of a batch are searched once. Within a part without such a place only a window
+equal parts are searched once. A text of any length is read through a window of ``MAX_CHARS``
+characters that ends at such a place, so beside the text only its ids are held whole. Within a part without such a place only a window
 as long as the longest piece is retained, and ids are committed as soon as the backpointers
 of all surviving paths lead to one boundary.
 
 Pieces with probabilities are chosen by Viterbi search. A vocabulary trained by merging has ranks
 instead. Then the search steps from one piece to the next only if merging would leave the two apart;
-just one path does so, and its ids are those of merging the whole text. Characters outside the vocabulary become byte pieces, so decoding returns
-the exact text. Null and empty texts have no ids. Repeated rows are encoded each on its own.
+just one path does so, and its ids are those of merging the whole text. Characters outside the
+vocabulary become byte pieces, so decoding returns the exact text. Null and empty texts have no ids. Repeated rows are encoded each on its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -253,22 +255,69 @@ def search_stream(codes: np.ndarray, voc: Vocabulary) -> np.ndarray:
     return np.concatenate(out).astype(np.int32) if out else np.zeros(0, np.int32)
 
 
-def encode_texts(texts: list[str | None], voc: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in a row, and where each text's ids begin."""
-    joined = [t or "" for t in texts]
-    # Every text gets a leading blank, as the vocabulary expects of a first word.
-    codes = np.frombuffer("".join(" " + t if t else "" for t in joined).encode("utf-32-le", "surrogatepass"), np.uint32).copy()
+def _codes(text: str) -> np.ndarray:
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).copy()
     literal = codes == BLANK
     codes[codes == 32] = BLANK
     codes[literal] = LITERAL_BLANK
-    first = np.concatenate([[0], np.cumsum([len(t) + 1 if t else 0 for t in joined])]).astype(np.int64)
-    if not len(codes):
-        return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
+    return codes
+
+
+def _cuts(codes: np.ndarray, voc: Vocabulary) -> np.ndarray:
+    """Whether no piece spans each character and the one before it."""
     pairs = _pairs(codes)
-    at = np.minimum(np.searchsorted(voc.pairs, pairs), len(voc.pairs) - 1)
+    return voc.pairs[np.minimum(np.searchsorted(voc.pairs, pairs), len(voc.pairs) - 1)] != pairs
+
+
+def windows(text: str, voc: Vocabulary, size: int, step: int = 4096) -> Iterator[str]:
+    """Parts of a text that no piece spans, of about ``size`` characters; longer only where there is no such place."""
+    begin = 0
+    while len(text) - begin > size:
+        end = begin + size
+        while end < len(text):
+            low = max(begin, end - step)
+            places = np.flatnonzero(_cuts(_codes(text[low:end + 1]), voc))
+            if len(places):
+                end = low + int(places[-1]) + 1
+                break
+            end += step
+        yield text[begin:end]
+        begin = end
+    if begin < len(text):
+        yield text[begin:]
+
+
+def encode_texts(texts: list[str | None], voc: Vocabulary, window: int = MAX_CHARS) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row, and where each text's ids begin."""
+    ids, count = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
+    parts, owners, held = [], [], 0
+
+    def flush() -> None:
+        new, ends = _encode_parts(parts, voc)
+        ids.append(new.astype(np.int32))
+        np.add.at(count, owners, np.diff(ends))
+
+    for i, text in enumerate(texts):
+        # Every text gets a leading blank, as the vocabulary expects of a first word.
+        for part in windows(" " + text, voc, window) if text else ():
+            if held and held + len(part) > window:
+                flush()
+                parts, owners, held = [], [], 0
+            parts.append(part)
+            owners.append(i)
+            held += len(part)
+    if parts:
+        flush()
+    return np.concatenate(ids), np.concatenate([[0], np.cumsum(count)])
+
+
+def _encode_parts(parts: list[str], voc: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of parts, none of them empty, and where each part's ids begin."""
+    codes = _codes("".join(parts))
+    first = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
     cut = np.ones(len(codes), bool)
-    cut[1:] = voc.pairs[at] != pairs
-    cut[first[:-1][first[:-1] < len(codes)]] = True
+    cut[1:] = _cuts(codes, voc)
+    cut[first[:-1]] = True
     start = np.flatnonzero(cut)
     size = np.diff(np.append(start, len(codes)))
     prefix = prefix_hash(codes)
@@ -310,7 +359,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            # Parts of some million characters, or one longer text, are searched together.
+            # Each batch of ids stands for some million characters or one longer text.
             size = np.cumsum([len(t or "") for t in batch.column(1).to_pylist()]) // MAX_CHARS
             cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), batch.num_rows]
             for a, b in zip(cuts, cuts[1:]):

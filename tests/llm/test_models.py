@@ -127,6 +127,17 @@ def test_subwords_decode_to_the_same_text(make_docs):
         assert r.text == (texts[r.doc_id] or "")
 
 
+def test_a_long_text_has_the_same_ids_through_a_small_window():
+    voc = subword_codec.Vocabulary.load(PIECES)
+    texts = [" ".join(f"Word{i * 7919 % 997} says: ünï {i}." for i in range(400)), None, "x" * 9000 + " end", "▁▁ a", "", " "]
+    whole, ends = subword_codec.encode_texts(texts, voc)
+    for window in (1, 50, 4097):
+        ids, own_ends = subword_codec.encode_texts(texts, voc, window)
+        assert ids.tolist() == whole.tolist() and own_ends.tolist() == ends.tolist()
+        assert max(map(len, subword_codec.windows(texts[0], voc, window))) <= window + 4096  # one step further at most
+        assert "".join(subword_codec.windows(texts[2], voc, window)) == texts[2]
+
+
 def test_subword_ids_are_those_of_sentencepiece():
     voc, known = subword_codec.Vocabulary.load(PIECES), SentencePieceProcessor(model_file=PIECES)
     rng = random.Random(8)
