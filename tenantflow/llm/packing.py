@@ -17,6 +17,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -66,12 +67,17 @@ class WordEncoder:
         self.merge = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.cache: dict[str, bytes] = {}
 
+    @cached_property
+    def with_special(self) -> Tokenizer:
+        """The whole tokenizer, read once where a text holds a special token."""
+        return Tokenizer.from_str(self.source)
+
     def ids(self, text: str) -> bytes:
         return array("I", self.merge(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.special):
-            return array("I", Tokenizer.from_str(self.source).encode(text, add_special_tokens=False).ids).tobytes()
+            return array("I", self.with_special.encode(text, add_special_tokens=False).ids).tobytes()
         if LOOSE_SPACE.search(text):
             return self.ids(text)
         first, *words = text.split(" ")
