@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantflow.config import DEFAULT, ReportConfig
 from tenantflow.functions import business_date, month_start
+from tenantflow.operators.joins import join_days
 from tenantflow.plans.launches import build_aov, build_fee_dynamics, build_launches, build_lifecycle_flags
 from tenantflow.plans.ledger import build_active_managers, build_debt, build_ledger, build_realized_value, build_settings
 from tenantflow.sources import Tables
@@ -25,8 +28,8 @@ def build_scorecard(t: Tables) -> DataFrame:
         starts = build_launches(t).select(*KEY, "fee_start_date")
         aov = build_aov(t)
         active = build_active_managers(t).select("account_manager", "dt", F.col("active_flag").alias("manager_active"))
-        out = (led.join(dyn, KEY).join(debt, KEY).join(val, KEY).join(flags, KEY).join(starts, KEY)
-               .join(aov, KEY, "left").join(active, ["account_manager", "dt"], "left"))
+        out = reduce(join_days, [led, dyn, debt, val, flags, starts])
+        out = join_days(out, aov, "left").join(active, ["account_manager", "dt"], "left")
         return out.select("tenant_key", "dt", "status", "fee", "daily_fee", "balance", "account_manager",
                           "sales_manager", "fee_delta", "fee_up", "fee_down", "debt", "lt_on_date", "ltv_on_date",
                           "pilot", "lost", "fee_start_date", "aov", F.col("manager_active").cast("int"))
@@ -52,7 +55,7 @@ def latest_settings(t: Tables) -> DataFrame:
 def churn_reasons(spark: SparkSession, base_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Stopped tenants with exit-survey answers and fee, paid days and revenue on the last paid day."""
     t = Tables(spark, base_dir, config)
-    led = build_ledger(t).join(build_realized_value(t), KEY)
+    led = join_days(build_ledger(t), build_realized_value(t))
     paid = F.col("daily_fee") > 0
     per = led.groupBy("tenant_key").agg(
         F.max(F.when(paid, F.col("dt"))).alias("last_paid_day"),
@@ -75,10 +78,9 @@ def account_manager_monthly(spark: SparkSession, base_dir: str, config: ReportCo
                             mover_threshold: int = 1000) -> DataFrame:
     """Month-end portfolio of each account manager: counts, fee, big movers and lost fee."""
     t = Tables(spark, base_dir, config)
-    led = (build_ledger(t).select("tenant_key", "dt", "status", "fee", "account_manager")
-           .join(build_lifecycle_flags(t).select(*KEY, "pilot"), KEY)
-           .join(build_fee_dynamics(t).select(*KEY, "fee_delta", "fee_down"), KEY)
-           .withColumn("month", month_start("dt")))
+    led = join_days(build_ledger(t).select("tenant_key", "dt", "status", "fee", "account_manager"),
+                    build_lifecycle_flags(t).select(*KEY, "pilot"))
+    led = join_days(led, build_fee_dynamics(t).select(*KEY, "fee_delta", "fee_down")).withColumn("month", month_start("dt"))
     per_tenant = led.groupBy("tenant_key", "month").agg(
         F.max_by(F.struct("status", "fee", "pilot", "account_manager"), "dt").alias("snap"),
         F.sum("fee_delta").alias("net_delta"),
