@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tenantflow.config import DEFAULT, ReportConfig
 from tenantflow.functions import business_date
+from tenantflow.operators.joins import join_days
 from tenantflow.operators.windows import running
 from tenantflow.plans.ledger import build_ledger
 from tenantflow.sources import Tables
@@ -30,8 +31,8 @@ def monthly_signs(t: Tables) -> DataFrame:
     offset = t.config.day_offset_hours
     key = ["tenant_key", "dt"]
     active_days = lambda rows, name: rows.select("tenant_key", business_date("created_at", offset).alias("dt")).distinct().withColumn(name, F.lit(True))
-    days = (build_ledger(t).select(*key, "status", "balance", "daily_fee")
-            .join(active_days(t.purchases(), "sale"), key, "left").join(active_days(t.operator_audit(), "staff"), key, "left"))
+    days = join_days(build_ledger(t).select(*key, "status", "balance", "daily_fee"), active_days(t.purchases(), "sale"), "left")
+    days = join_days(days, active_days(t.operator_audit(), "staff"), "left")
     so_far = running(["tenant_key"], ["dt"])
     later = Window.partitionBy("tenant_key").orderBy("dt").rowsBetween(1, Window.unboundedFollowing)
 

@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 
 from tenantflow.config import DEFAULT, ReportConfig
 from tenantflow.functions import json_bool, business_date, since_business_day
-from tenantflow.operators.joins import left_lookup
+from tenantflow.operators.joins import join_days, left_lookup
 from tenantflow.operators.windows import running
 from tenantflow.plans.ledger import build_ledger
 from tenantflow.sources import Tables
@@ -319,10 +319,7 @@ def module_economics_daily(spark: SparkSession, base_dir: str, config: ReportCon
         "tenant_key", "dt", "status", "account_manager", "daily_fee")
     # The day-keyed joins share one partitioning; the tenant-keyed join comes last so
     # its partitioning (when not broadcast) also serves the running-total window.
-    days = (
-        led.join(usage_facts(t, since), ["tenant_key", "dt"], "left")
-        .join(purchase_facts(t, since), ["tenant_key", "dt"], "left")
-        .join(messaging_cost_facts(t, since), ["tenant_key", "dt"], "left")
-        .join(static_activation(t), "tenant_key", "left")
-    )
-    return allocate_module_fees(days)
+    days = led
+    for facts in (usage_facts, purchase_facts, messaging_cost_facts):
+        days = join_days(days, facts(t, since), "left")
+    return allocate_module_fees(days.join(static_activation(t), "tenant_key", "left"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tenantflow.config import (DEFAULT, DEFAULT_REFERRAL_RULES, DEFAULT_SALES_RULES, TELEMARKETING_PAID_FROM,
                                ReferralRule, ReportConfig, SalesBonusRule)
 from tenantflow.functions import month_start
+from tenantflow.operators.joins import join_days
 from tenantflow.operators.windows import ordered, running
 from tenantflow.plans.launches import build_launches, build_pilot_dates, build_time_to_launch
 from tenantflow.plans.ledger import build_ledger, build_settings, build_settings_daily
@@ -108,12 +109,13 @@ def sales_commissions_daily(spark: SparkSession, base_dir: str, config: ReportCo
 def build_sales_report(t: Tables) -> DataFrame:
     def build() -> DataFrame:
         key = ["tenant_key", "dt"]
-        df = (build_ledger(t).select(*key, "status", "fee", "sales_manager")
-              .join(build_launches(t).select(*key, "episode", "is_start", "fee_start"), key)
-              .join(build_legacy_prices(t).select(*key, "fee_value", "fee_value_forecast"), key, "left")
-              .join(build_lifetime_value(t).select(*key, "lt_on_date", "ltv_on_date"), key, "left")
-              .join(build_time_to_launch(t).select(*key, F.col("v_start_days").alias("onboarding_days")), key, "left")
-              .join(_lead_types(t).select("tenant_key", "lead_type"), "tenant_key", "left"))
+        df = join_days(build_ledger(t).select(*key, "status", "fee", "sales_manager"),
+                       build_launches(t).select(*key, "episode", "is_start", "fee_start"))
+        for part in (build_legacy_prices(t).select(*key, "fee_value", "fee_value_forecast"),
+                     build_lifetime_value(t).select(*key, "lt_on_date", "ltv_on_date"),
+                     build_time_to_launch(t).select(*key, F.col("v_start_days").alias("onboarding_days"))):
+            df = join_days(df, part, "left")
+        df = df.join(_lead_types(t).select("tenant_key", "lead_type"), "tenant_key", "left")
         days = ordered(["tenant_key"], ["dt"])
         episode = Window.partitionBy("tenant_key", "episode")
         # A contract opens each episode; its fee is the episode's newest forecast, else its newest list price.

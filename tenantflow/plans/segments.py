@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tenantflow.config import DEFAULT, ReportConfig
 from tenantflow.functions import business_date
+from tenantflow.operators.joins import join_days
 from tenantflow.plans.commerce import build_tenant_segments
 from tenantflow.plans.launches import build_fee_dynamics, build_time_to_launch
 from tenantflow.plans.ledger import build_ledger
@@ -85,8 +86,9 @@ def _day_measures(t: Tables) -> DataFrame:
     dyn = build_fee_dynamics(t).select(*key, "fee_up", "fee_down")
     ltv = build_lifetime_value(t).select(*key, "ltv_on_date", "ltv")
     ttl = build_time_to_launch(t).select(*key, F.col("v_start_days").alias("onboarding_days"))
-    df = (led.join(dyn, key, "left").join(ltv, key, "left").join(ttl, key, "left")
-          .join(sales, key, "left").join(platform, key, "left"))
+    df = led
+    for part in (dyn, ltv, ttl, sales, platform):
+        df = join_days(df, part, "left")
     live = ~F.col("status").isin(*ONBOARDING_LIKE)
 
     def on_live(c, name):
