@@ -68,12 +68,14 @@ def run_module_revenue(spark: SparkSession, base_dir: str, folders: dict[str, st
         def keep(df: DataFrame, path: str) -> None:
             df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
-        batch = batch.persist()
         keep(batch.where("named is not null").select("named.*"), known)
         bought = (batch.where("purchase is not null").select("purchase.*")
                   .withColumns({"week": week_of(business_date("created_at", offset)), "batch_id": F.lit(batch_id).cast("bigint")})
                   .where(since_business_day("created_at", MODULES_SINCE, offset)))
         replace_parts(bought, landed, "week", "batch_id")
+        # What follows reads a few columns of the landed rows; keeping the batch would hold each of its files whole in one task.
+        stored = session.read.schema(bought.schema).parquet(landed)
+        bought = stored.where(F.col("batch_id") == batch_id)
 
         named = F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.col(key).alias("id")) for n, (key, _) in NAMED.items()])).alias("n")
         missing = (bought.select("week", named).select("n.*", "week").where("id is not null").distinct()
@@ -83,8 +85,7 @@ def run_module_revenue(spark: SparkSession, base_dir: str, folders: dict[str, st
         reopened = kept(waiting, WAITING).join(arrived, ["name", "id"], "left_semi").select("week")
         # One row per week at most; Spark prunes the landed folders by it.
         touched = bought.select("week").union(reopened).distinct().withColumnRenamed("week", "w")
-        current = (session.read.schema(bought.schema).parquet(landed)
-                   .join(F.broadcast(touched), F.col("week") == F.col("w"), "left_semi").drop("week", "batch_id"))
+        current = stored.join(F.broadcast(touched), F.col("week") == F.col("w"), "left_semi").drop("week", "batch_id")
 
         tenants = Tables(session, base_dir, config).tenant_keys()
         first = (kept(known, KNOWN).groupBy("name", "id").agg(F.min_by(F.struct("tenant_key", "kind"), "batch_id").alias("k"))
@@ -93,7 +94,6 @@ def run_module_revenue(spark: SparkSession, base_dir: str, folders: dict[str, st
         purchases = current.dropDuplicates(["purchase_id"]).join(tenants, "tenant_key", "left_semi")
         totals = module_revenue(purchases, *dimensions, offset)
         replace_parts(totals.withColumn("week", week_of(F.col("dt"))), table, "week")
-        batch.unpersist()
 
     for path, columns in ((known, KNOWN), (waiting, WAITING)):
         spark.createDataFrame([], columns).write.mode("ignore").parquet(os.path.join(path, "batch_id=-1"))
